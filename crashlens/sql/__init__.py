@@ -1,0 +1 @@
+"""Reference SQL statements, one file per job."""
