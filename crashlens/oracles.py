@@ -3,25 +3,34 @@
 Each statement runs on DuckDB over the input tables registered as views
 under their names (export_files, export_lines, incident_feed,
 dashboard_requests) and returns what the job of the same name returns.  The
-statements live beside the code as ``.sql`` files in ``crashlens/sql``; the
+statements are ``.sql`` files beside the plan modules in ``crashlens/plans``;
+a line ``-- include: NAME`` pulls in the shared steps of ``NAME.sql``.  The
 tests compare every job with its statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_PACKAGE = "crashlens.plans"
+_INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.M)
+
+
+def _read(name: str) -> str:
+    return resources.files(_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
 
 def statement(name: str) -> str:
-    """The reference SQL of one job."""
-    return resources.files("crashlens.sql").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL of one job, with shared steps expanded."""
+    return _INCLUDE.sub(lambda m: _read(m.group(1)).rstrip() + ",", _read(name))
 
 
 def names() -> list[str]:
     """Jobs that have reference SQL."""
     return sorted(
         p.name[: -len(".sql")]
-        for p in resources.files("crashlens.sql").iterdir()
+        for p in resources.files(_PACKAGE).iterdir()
         if p.name.endswith(".sql") and not p.name.startswith("_")
     )
 

@@ -138,9 +138,9 @@ def file_role_coverage(files: DataFrame, layouts: DataFrame) -> DataFrame:
         "column_count",
         F.size("type_pos").cast("int").alias("type_columns"),
         F.size("qty_pos").cast("int").alias("quantity_columns"),
-        F.array_contains(r, X.TIME).alias("has_time"),
-        F.array_contains(r, X.LOCALITY).alias("has_locality"),
-        F.array_contains(r, X.WEATHER).alias("has_weather"),
+        F.coalesce(F.array_contains(r, X.TIME), F.lit(False)).alias("has_time"),
+        F.coalesce(F.array_contains(r, X.LOCALITY), F.lit(False)).alias("has_locality"),
+        F.coalesce(F.array_contains(r, X.WEATHER), F.lit(False)).alias("has_weather"),
     ).withColumn(
         "usable_for_clustering", F.col("has_time") & (F.col("quantity_columns") > 0)
     )
