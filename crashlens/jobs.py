@@ -355,3 +355,201 @@ def resolve_request_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_k_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per resolved number of clusters."""
     return Q.request_k_distribution(_requests(spark, data_dir))
+
+
+# -- the incident feed -----------------------------------------------------------
+
+
+def _feed_path(data_dir: str) -> str:
+    return f"{data_dir}/incident_feed.parquet"
+
+
+def _feed_job(spark: SparkSession, data_dir: str, scorer=None) -> "FeedJob":
+    from crashlens.streaming.feed import FeedJob
+
+    job = FeedJob(spark, _feed_path(data_dir), run_dir(spark, "feed"), scorer=scorer)
+    job.run()
+    return job
+
+
+def feed_incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every incident, maintained by the streaming feed job."""
+    return _feed_job(spark, data_dir).current()
+
+
+def feed_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row validation of the feed's deliveries and timing."""
+    from crashlens.streaming.feed import message_audit, read_feed
+
+    return message_audit(read_feed(spark, _feed_path(data_dir)))
+
+
+def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th-percentile message delay per locality."""
+    from crashlens.streaming.feed import arrival_delay_quantiles as quantiles
+    from crashlens.streaming.feed import read_feed
+
+    return quantiles(read_feed(spark, _feed_path(data_dir)))
+
+
+def monthly_locality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current feed incidents per month and locality, with the month's share."""
+    from crashlens.streaming.feed import monthly_locality_trend as trend
+
+    return trend(_feed_job(spark, data_dir).current())
+
+
+def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean current feed incidents with hour and decimal total of parties."""
+    from crashlens.streaming.feed import clean_feed_incidents
+
+    return clean_feed_incidents(_feed_job(spark, data_dir).current())
+
+
+def stream_locality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live locality report over the feed's current incidents."""
+    return _feed_job(spark, data_dir).report("locality")
+
+
+def stream_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live vehicle-type report over the feed's current incidents."""
+    return _feed_job(spark, data_dir).report("vehicle").select("vehicle_type", "unit_count")
+
+
+def stream_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live weather report over the feed's current incidents."""
+    return _feed_job(spark, data_dir).report("weather")
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per locality in hourly event-time windows, late messages included."""
+    return _feed_job(spark, data_dir).report("hourly")
+
+
+def stream_cluster_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Feed incidents scored against the segmentation fitted on the export data."""
+    seg = _segmentation(spark, data_dir)
+    fit = seg.fit(k)
+    scorer = seg.scorer(fit)
+    return _feed_job(spark, data_dir, scorer=scorer).scored()
+
+
+# -- dashboard, publishing and serving -------------------------------------------
+
+EXPORT_TABLES = (
+    "clean_preview",
+    "labelled_sample",
+    "elbow_curve",
+    "cluster_sizes",
+    "cluster_centroids",
+    "model_summary",
+    "convergence_trace",
+    "locality_report",
+    "vehicle_report",
+    "weather_report",
+)
+
+
+def _dashboard_tables(spark: SparkSession, data_dir: str, k: int) -> dict[str, DataFrame]:
+    src = _source(spark, data_dir)
+    rows = I.ingest(src)
+    seg = Segmentation(I.build_clean_table(src, rows))
+    reports = {
+        "locality_report": R.locality_report(rows),
+        "vehicle_report": R.vehicle_report(rows),
+        "weather_report": R.weather_report(rows),
+    }
+    return seg.dashboard(k, reports)
+
+
+def publish(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> DataFrame:
+    """Write each table to ``folder/<name>`` in ``fmt``, replacing the previous run's output.
+
+    Returns one row per written table with the number of rows written, read
+    back from the written files.
+    """
+    if fmt not in ("json", "csv", "parquet"):
+        raise ValueError(f"unsupported format {fmt!r}; use json, csv or parquet")
+    spark = next(iter(tables.values())).sparkSession
+    written = []
+    for name, df in tables.items():
+        path = f"{folder}/{name}"
+        writer = df.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(path)
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", True)
+        written.append((name, fmt, reader.load(path).count()))
+    return spark.createDataFrame(written, "name string, format string, rows bigint")
+
+
+def export_results(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet", folder: str | None = None, k: int = DEFAULT_K
+) -> DataFrame:
+    """Publish the dashboard's tables to one output folder in json, csv or parquet."""
+    tables = _dashboard_tables(spark, data_dir, k)
+    out = folder or _source(spark, data_dir).table("published")
+    return publish({n: tables[n] for n in EXPORT_TABLES}, out, fmt)
+
+
+def segmentation_dashboard(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Build every dashboard table for ``k`` and write them to one folder.
+
+    Returns one row per table: its name, row count and folder.
+    """
+    tables = _dashboard_tables(spark, data_dir, k)
+    folder = run_dir(spark, f"dashboard-k{k}")
+    done = publish(tables, folder)
+    return done.select("name", "rows", F.concat(F.lit(folder + "/"), F.col("name")).alias("location"))
+
+
+def dashboard_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every dashboard request: one segmentation per distinct resolved k.
+
+    All needed fits and the elbow curve run in one batched k-means loop;
+    each request is then linked to its k's model summary and the suggested
+    k.  The per-k table has at most ten rows, a bounded broadcast.
+    """
+    resolved = Q.resolve_request_k(_requests(spark, data_dir))
+    ks = sorted(r["k"] for r in resolved.select("k").distinct().collect())
+    seg = _segmentation(spark, data_dir)
+    curve = seg.elbow(also_fit=ks)
+    suggested = _suggest_k(spark.createDataFrame(curve, "k int, inertia double")).first()
+    per_k = [
+        (k, float(seg.fit(k).inertia), int(seg.fit(k).iterations), len(seg.fit(k).centres))
+        for k in ks
+    ]
+    models = spark.createDataFrame(per_k, "k int, inertia double, iterations int, clusters int")
+    return (
+        resolved.join(F.broadcast(models), "k", "left")
+        .withColumn("suggested_k", F.lit(suggested["suggested_k"]).cast("int"))
+        .select("request_id", "k_param", "k", "defaulted", "clusters", "inertia", "iterations", "suggested_k")
+    )
+
+
+def sampled_segmentation(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Fit on an exact 10,000-row sample of clean incidents and apply the model to all rows.
+
+    Returns per cluster its centroid in original units, the sample rows in it
+    and the clean rows assigned to it.
+    """
+    full = _segmentation(spark, data_dir)
+    sample = I.write_table(full.training_sample(), _source(spark, data_dir).table("training_sample"))
+    seg = Segmentation(sample)
+    fit = seg.fit(k)
+    cents = seg.centroids(fit).select(
+        "cluster_id", "hour", "total_involved", F.col("size").alias("training_rows")
+    )
+    # Standardize every clean row with the sample's statistics and assign it.
+    everyone = Segmentation(full.clean)
+    everyone.__dict__["scaling"] = seg.scaling
+    counts = everyone.assigned(fit).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("incident_count"))
+    return cents.join(F.broadcast(counts), "cluster_id", "left").select(
+        "cluster_id",
+        "hour",
+        "total_involved",
+        "training_rows",
+        F.coalesce("incident_count", F.lit(0).cast("bigint")).alias("incident_count"),
+    ).orderBy("cluster_id")

@@ -293,13 +293,13 @@ def lloyd(points: DataFrame, runs: list[Run], max_iter: int, tol_abs: float) ->
                 r.finalizing = True
 
 
-def make_runs(ks: list[int], restarts: int, seed: int, start_id: int = 0) -> list[Run]:
-    """Runs for every k and restart, with seeds derived from the base seed."""
+def make_runs(groups: list[tuple[int, int]], seed: int) -> list[Run]:
+    """Runs for every (k, restarts) group, with seeds derived from the base seed."""
     runs = []
-    rid = start_id
-    for k in ks:
+    rid = 0
+    for g, (k, restarts) in enumerate(groups):
         for r in range(restarts):
-            runs.append(Run(run_id=rid, k=k, seed=seed * 1_000_003 + k * 1_009 + r, group=k))
+            runs.append(Run(run_id=rid, k=k, seed=seed * 1_000_003 + k * 1_009 + r, group=g))
             rid += 1
     return runs
 
@@ -309,37 +309,51 @@ def tolerance(non_constant: int, tol: float = TOL) -> float:
     return tol * (non_constant / 2.0)
 
 
-def fit_many(
+def fit_groups(
     points: DataFrame,
-    ks: list[int],
-    restarts: int,
+    groups: list[tuple[int, int]],
     non_constant: int,
     seed: int = SEED,
     max_iter: int = MAX_ITER,
     tol: float = TOL,
-) -> dict[int, KMeansFit]:
-    """Best-of-``restarts`` k-means for every k in ``ks``, all runs advanced together."""
+) -> list[KMeansFit]:
+    """Best-of-restarts k-means for every (k, restarts) group, all runs advanced together."""
     t0 = time.time()
-    runs = make_runs(ks, restarts, seed)
+    runs = make_runs(groups, seed)
     seed_runs(points, runs)
     lloyd(points, runs, max_iter, tolerance(non_constant, tol))
     elapsed = time.time() - t0
-    best: dict[int, KMeansFit] = {}
-    for k in ks:
-        group = [r for r in runs if r.group == k]
-        win = min(group, key=lambda r: (r.inertia, r.run_id))
-        best[k] = KMeansFit(
-            k=win.k,
-            centres=win.centres,
-            sizes=[int(round(s)) for s in win.sizes],
-            inertia=float(win.inertia),
-            iterations=win.iterations,
-            trace=list(win.trace),
-            start=win.start,
-            restarts=restarts,
-            elapsed_seconds=elapsed,
+    fits = []
+    for g, (_, restarts) in enumerate(groups):
+        win = min((r for r in runs if r.group == g), key=lambda r: (r.inertia, r.run_id))
+        fits.append(
+            KMeansFit(
+                k=win.k,
+                centres=win.centres,
+                sizes=[int(round(s)) for s in win.sizes],
+                inertia=float(win.inertia),
+                iterations=win.iterations,
+                trace=list(win.trace),
+                start=win.start,
+                restarts=restarts,
+                elapsed_seconds=elapsed,
+            )
         )
-    return best
+    return fits
+
+
+def fit_many(
+    points: DataFrame,
+    ks: list[int],
+    restarts: int,
+    non_constant: int,
+    seed: int = SEED,
+    max_iter: int = MAX_ITER,
+    tol: float = TOL,
+) -> dict[int, KMeansFit]:
+    """Best-of-``restarts`` k-means for every k in ``ks``."""
+    fits = fit_groups(points, [(k, restarts) for k in ks], non_constant, seed, max_iter, tol)
+    return dict(zip(ks, fits))
 
 
 def assign(df: DataFrame, centres: list[tuple[float, float]], x: str = "hour_z", y: str = "total_z") -> Column:

@@ -160,20 +160,60 @@ class Segmentation:
             data, "cluster_id int, hour_z double, total_z double, size bigint"
         )
 
-    def elbow(self) -> list[tuple[int, float]]:
-        """Best-of-three inertia for k = 1..10, up to the number of distinct points."""
+    def elbow(self, also_fit: list[int] | None = None) -> list[tuple[int, float]]:
+        """Best-of-three inertia for k = 1..10, up to the number of distinct points.
+
+        ``also_fit`` names k values whose best-of-ten fits are made in the
+        same batched loop and kept for later calls to ``fit``.
+        """
         top = min(max(ELBOW_KS), self.distinct_points)
         if top < 1:
             return []
         curve = [(1, KM.inertia_rows_times_features(self.scaling.rows, self.scaling.non_constant))]
         ks = [k for k in ELBOW_KS if 2 <= k <= top]
-        if ks:
-            fits = KM.fit_many(self.points, ks, ELBOW_RESTARTS, self.scaling.non_constant, self.seed)
-            curve += [(k, fits[k].inertia) for k in ks]
+        wanted = [clamp_k(k) for k in (also_fit or []) if clamp_k(k) not in self._fits]
+        groups = [(k, ELBOW_RESTARTS) for k in ks] + [
+            (max(1, min(k, self.distinct_points)), KM.N_INIT) for k in wanted
+        ]
+        if groups:
+            t0 = time.time()
+            fits = KM.fit_groups(self.points, groups, self.scaling.non_constant, self.seed)
+            curve += [(k, f.inertia) for k, f in zip(ks, fits[: len(ks)])]
+            for k, f in zip(wanted, fits[len(ks):]):
+                f.elapsed_seconds = time.time() - t0
+                f.requested_k = k  # type: ignore[attr-defined]
+                self._fits[k] = f
+        self._elbow = curve
         return curve
 
     def elbow_table(self) -> DataFrame:
-        return self.spark.createDataFrame(self.elbow(), "k int, inertia double")
+        curve = getattr(self, "_elbow", None) or self.elbow()
+        return self.spark.createDataFrame(curve, "k int, inertia double")
+
+    def dashboard(self, k: int, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Every table of the segmentation dashboard for ``k``, keyed by name."""
+        self.elbow(also_fit=[k])
+        fit = self.fit(k)
+        curve = self.elbow_table()
+        tables = {
+            "clean_preview": self.clean.orderBy("file_id", "line_no").limit(10).select(
+                "file_id", "line_no", "incident_date", "incident_time", "locality", "total_involved"
+            ),
+            "elbow_curve": curve,
+            "relative_inertia": relative_inertia(curve, k),
+            "suggest_k": suggest_k(curve),
+            "fit_kmeans": self.fit_table(fit),
+            "cluster_sizes": self.cluster_sizes(fit),
+            "cluster_centroids": self.centroids(fit),
+            "risk_tiers": self.risk_tiers(fit),
+            "model_summary": self.model_summary(fit),
+            "convergence_trace": self.convergence_trace(fit),
+            "labelled_sample": self.labelled_sample(fit),
+            "cluster_points": self.cluster_points(fit),
+            "centroid_overlay": self.centroid_overlay(fit),
+        }
+        tables.update(reports)
+        return tables
 
     # -- row-level outputs ------------------------------------------------
 
@@ -343,6 +383,32 @@ class Segmentation:
             "share", F.col("incident_count") / F.sum("incident_count").over(per_loc)
         )
 
+    def scorer(self, fit: KM.KMeansFit):
+        """A function scoring clean incidents (hour, total_involved) against this model.
+
+        The scaling, centres and tier names are fixed literals, so scoring is a
+        projection that streams with its input.
+        """
+        s = self.scaling
+        hm, tm = s.hour_mean or 0.0, s.total_mean or 0.0
+        hs, ts = s.hour_scale, s.total_scale
+        tiers = {r["cluster_id"]: r["tier_name"] for r in self.risk_tiers(fit).collect()}
+        centres = list(fit.centres)
+        names = F.create_map(*[x for cid, name in sorted(tiers.items()) for x in (F.lit(cid), F.lit(name))])
+
+        def score(clean: DataFrame) -> DataFrame:
+            z = clean.select(
+                "incident_code",
+                "hour",
+                "total_involved",
+                ((F.col("hour") - F.lit(hm)) / F.lit(hs)).alias("hour_z"),
+                ((F.col("total_involved") - F.lit(tm)) / F.lit(ts)).alias("total_z"),
+            )
+            cid = KM.assign(z, centres)
+            return z.withColumn("cluster_id", cid).withColumn("tier_name", F.element_at(names, F.col("cluster_id")))
+
+        return score
+
     # -- the fixed-start reference run -------------------------------------
 
     def fixed_start(self) -> tuple[list[dict], list[tuple[float, float]], list[float]]:
