@@ -102,7 +102,7 @@ def hour_of(raw: Column) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _unicode_digits() -> tuple[str, str]:
+def unicode_digits() -> tuple[str, str]:
     """Every Unicode decimal digit outside ASCII, with its ASCII equivalent."""
     src, dst = [], []
     for code in range(0x80, 0x110000):
@@ -121,7 +121,7 @@ def resolve_k(raw: Column) -> tuple[Column, Column]:
     other value, null or empty, gives the default 5.  Values of any size clamp
     without overflow, by looking at the digit string rather than casting it.
     """
-    src, dst = _unicode_digits()
+    src, dst = unicode_digits()
     t = F.translate(strip_space(raw), src, dst)
     valid = F.coalesce(t.rlike(INT_LITERAL_RE), F.lit(False))
     negative = t.startswith("-")

@@ -22,8 +22,12 @@ def _read(name: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The reference SQL of one job, with shared steps expanded."""
-    return _INCLUDE.sub(lambda m: _read(m.group(1)).rstrip() + ",", _read(name))
+    """The reference SQL of one job, with shared steps and digit tables expanded."""
+    from crashlens.functions.parse import unicode_digits
+
+    text = _INCLUDE.sub(lambda m: _read(m.group(1)).rstrip() + ",", _read(name))
+    src, dst = unicode_digits()
+    return text.replace("@NONASCII_DIGITS@", src).replace("@ASCII_DIGITS@", dst)
 
 
 def names() -> list[str]:
@@ -35,5 +39,11 @@ def names() -> list[str]:
     )
 
 
-def all_sql() -> dict[str, str]:
-    return {n: statement(n) for n in names()}
+# Statements whose floating-point results depend on the order of summation
+# (deviations, z-scores) and so match a job only within a tolerance.
+TOLERANT = frozenset({"feature_scaling_stats", "standardized_features", "feature_point_counts"})
+
+
+def all_sql(exact_only: bool = True) -> dict[str, str]:
+    """Reference SQL by job; by default only statements that match value for value."""
+    return {n: statement(n) for n in names() if not (exact_only and n in TOLERANT)}
