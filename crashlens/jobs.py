@@ -34,13 +34,21 @@ def _source(spark: SparkSession, data_dir: str) -> I.ExportSource:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored incident table, freshly ingested from the landed files."""
-    return I.ingest(_source(spark, data_dir))
+    """Incident rows parsed from the landed files, for jobs that read them once.
+
+    The parse runs in the same stage as the job's own first step (usually a
+    partial aggregation), so nothing is stored in between.
+    """
+    return _source(spark, data_dir).rows
+
+
+def _stored_rows(src: I.ExportSource) -> DataFrame:
+    """Incident rows stored for this run, for jobs that read them several times."""
+    return src.materialize(src.rows, "incidents")
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = _source(spark, data_dir)
-    return I.build_clean_table(src, I.ingest(src))
+    return I.build_clean_table(_source(spark, data_dir))
 
 
 def _segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
@@ -52,7 +60,7 @@ def _segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed export file into the incident table (and quarantine)."""
-    return _rows(spark, data_dir)
+    return I.ingest(_source(spark, data_dir))
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
@@ -87,18 +95,15 @@ def file_role_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skipped export lines with the reason, as quarantined by the ingest."""
-    src = _source(spark, data_dir)
-    I.ingest(src)
-    return spark.read.parquet(src.table("malformed_lines"))
+    return I.quarantine(_source(spark, data_dir))
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: header width and accepted, clean and skipped row counts."""
     src = _source(spark, data_dir)
-    rows = I.ingest(src)
+    rows = _stored_rows(src)
     clean = I.build_clean_table(src, rows)
-    malformed = spark.read.parquet(src.table("malformed_lines"))
-    return I.export_profile(src.files, src.layouts, rows, clean, malformed)
+    return I.export_profile(src.files, src.layouts, rows, clean, src.malformed)
 
 
 def parse_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +123,7 @@ def party_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the clean incident table."""
-    return _clean(spark, data_dir)
+    return I.publish_clean_table(_source(spark, data_dir))
 
 
 def clean_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +153,8 @@ def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _three_reports(spark: SparkSession, data_dir: str):
-    rows = _rows(spark, data_dir)
+    """The three reports from one parse of the exports, stored for this run."""
+    rows = _stored_rows(_source(spark, data_dir))
     return R.locality_report(rows), R.vehicle_report(rows), R.weather_report(rows)
 
 
@@ -452,7 +458,7 @@ EXPORT_TABLES = (
 
 def _dashboard_tables(spark: SparkSession, data_dir: str, k: int) -> dict[str, DataFrame]:
     src = _source(spark, data_dir)
-    rows = I.ingest(src)
+    rows = _stored_rows(src)
     seg = Segmentation(I.build_clean_table(src, rows))
     reports = {
         "locality_report": R.locality_report(rows),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of representatives kept over all clusters.
-REPRESENTATIVE_LIMIT = 4096
+REPRESENTATIVE_LIMIT = 16_384
 
 # Points scored per block against the representatives, to bound memory.
 BLOCK = 2048
@@ -50,7 +50,7 @@ def representatives(points: DataFrame, limit: int = REPRESENTATIVE_LIMIT) -> tup
             F.sum("w").alias("w"),
         )
         if cells.count() <= limit:
-            return cells.select("cid", "x", "y", "w"), step
+            return cells.select("cid", "gx", "gy", "x", "y", "w"), step
         step *= 2.0
 
 
@@ -67,8 +67,13 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
     clusters = int((sizes > 0).sum())
     if clusters < 2:
         return None, clusters, rows
-    reps, _ = representatives(points)
+    reps, step = representatives(points, REPRESENTATIVE_LIMIT)
     rep_rows = reps.collect()
+    # With grid cells, a point's own copies sit in its cell's representative
+    # at the cell centroid; remember where, to count them at distance 0.
+    cell_of = (
+        {(int(r["cid"]), int(r["gx"]), int(r["gy"])): i for i, r in enumerate(rep_rows)} if step else {}
+    )
     rx = np.array([r["x"] for r in rep_rows], dtype=float)
     ry = np.array([r["y"] for r in rep_rows], dtype=float)
     rw = np.array([r["w"] for r in rep_rows], dtype=float)
@@ -76,10 +81,10 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
     onehot = np.zeros((len(rep_rows), len(sizes)))
     onehot[np.arange(len(rep_rows)), rc] = rw
     spark = points.sparkSession
-    shared = spark.sparkContext.broadcast((rx, ry, onehot, sizes))
+    shared = spark.sparkContext.broadcast((rx, ry, onehot, sizes, step, cell_of))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bx, by, weights, n = shared.value
+        bx, by, weights, n, cell, lookup = shared.value
         total_ws = 0.0
         total_w = 0.0
         for pdf in batches:
@@ -92,6 +97,11 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
                 own = part["cid"].to_numpy(dtype=int)
                 w = part["w"].to_numpy(dtype=float)
                 idx = np.arange(len(part))
+                if cell:
+                    gx = np.floor(x[:, 0] / cell).astype(np.int64)
+                    gy = np.floor(y[:, 0] / cell).astype(np.int64)
+                    rep = np.array([lookup[(c, a, b)] for c, a, b in zip(own, gx, gy)])
+                    sums[idx, own] -= w * d[idx, rep]
                 n_own = n[own]
                 with np.errstate(divide="ignore", invalid="ignore"):
                     a = np.where(n_own > 1, sums[idx, own] / (n_own - 1), 0.0)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.parse import hour_of, to_count, to_quantity
 from crashlens.operators.features import clean_incidents
 from crashlens.operators.relational import join_lookup
-from crashlens.session import table_dir
+from crashlens.session import run_dir, table_dir
 from crashlens.sources import exports as X
 
 INGEST_SCHEMA = (
@@ -73,6 +73,14 @@ class ExportSource:
         """Folder of a table the jobs keep for this source."""
         return table_dir(self.spark, name, self.folder)
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` for the rest of this run and read it back.
+
+        Each run writes to its own folder below the checkpoint root, so a
+        later run never replaces files an earlier result still reads.
+        """
+        return write_table(df, run_dir(self.spark, name))
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path``, replacing a previous version, and read it back.
@@ -89,21 +97,31 @@ def ingest(src: ExportSource) -> DataFrame:
 
     A rerun replaces both tables.  Returns the incident table as stored.
     """
-    write_table(src.malformed, src.table("malformed_lines"))
+    quarantine(src)
     return write_table(src.rows, src.table("incidents"))
 
 
-def incident_table(src: ExportSource) -> DataFrame:
-    """The stored incident table, written by ``ingest`` in this run."""
-    return ingest(src)
+def quarantine(src: ExportSource) -> DataFrame:
+    """Write the skipped lines with their reasons; a rerun replaces them."""
+    return write_table(src.malformed, src.table("malformed_lines"))
 
 
-def build_clean_table(src: ExportSource, rows: DataFrame | None = None) -> DataFrame:
-    """Write the clean incident table and return it as stored, for reuse."""
+def publish_clean_table(src: ExportSource, rows: DataFrame | None = None) -> DataFrame:
+    """Write the clean incident table to its published place, replacing the last one."""
     base = rows if rows is not None else src.rows
     return write_table(clean_incidents(base), src.table("clean_incidents"))
 
 
+def build_clean_table(src: ExportSource, rows: DataFrame | None = None) -> DataFrame:
+    """Write the clean incident table for this run and return it as stored.
+
+    The clustering jobs scan it many times; reading the stored table keeps
+    each scan short and independent of the parse that produced it.
+    """
+    base = rows if rows is not None else src.rows
+    return src.materialize(clean_incidents(base), "clean_incidents")
+
+
 def parse_quantities(rows: DataFrame) -> DataFrame:
     """Every raw quantity field with its decimal value and whole count."""
     exploded = rows.select(

@@ -59,13 +59,14 @@ CURRENT_SCHEMA = (
     "versions bigint"
 )
 
-_EMPTY_PARTIES = F.array().cast("array<struct<party_type:string,quantity:string>>")
+def _no_parties() -> Column:
+    return F.array().cast("array<struct<party_type:string,quantity:string>>")
 
 
 def party_count_total(parties: Column) -> Column:
     """Whole count of involved parties: sum of each quantity's truncated value."""
     return F.aggregate(
-        F.coalesce(parties, _EMPTY_PARTIES),
+        F.coalesce(parties, _no_parties()),
         F.lit(0).cast("bigint"),
         lambda acc, p: acc + to_count(p["quantity"]),
     )
@@ -74,7 +75,7 @@ def party_count_total(parties: Column) -> Column:
 def party_decimal_total(parties: Column) -> Column:
     """Decimal total of involved parties: sum of each quantity's decimal value."""
     return F.aggregate(
-        F.coalesce(parties, _EMPTY_PARTIES), F.lit(0.0), lambda acc, p: acc + to_quantity(p["quantity"])
+        F.coalesce(parties, _no_parties()), F.lit(0.0), lambda acc, p: acc + to_quantity(p["quantity"])
     )
 
 
