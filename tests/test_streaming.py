@@ -82,6 +82,8 @@ def test_replayed_batch_is_not_counted_twice(spark, odd, scratch, feed_parts):
     # the restart replays that batch over the same partitions.
     commits = os.path.join(target, "checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(os.path.join(commits, str(last)))
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
     FeedJob(spark, landing, target, max_files_per_trigger=2).run()
     check(job, odd)
