@@ -56,7 +56,15 @@ def split_fields(line: Column, sep: Column) -> Column:
         raw = F.regexp_extract_all(F.concat(line, F.lit(s)), F.lit(csv_field_pattern(s)), 1)
         return F.transform(raw, _unquote)
 
-    return F.when(sep == F.lit(";"), split_with(";")).otherwise(split_with(","))
+    # Lines without a quote character need no CSV parsing: a plain split on
+    # the one-character separator is exact and much cheaper than the regex.
+    plain = F.instr(line, '"') == 0
+    return (
+        F.when(plain & (sep == F.lit(";")), F.split(line, ";", -1))
+        .when(plain, F.split(line, ",", -1))
+        .when(sep == F.lit(";"), split_with(";"))
+        .otherwise(split_with(","))
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -55,8 +55,23 @@ BLANK, REPEATED_HEADER, TOO_MANY_FIELDS = "blank", "repeated_header", "too_many_
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The export line table (``file_id, line_no, line``) at ``path``."""
-    return spark.read.parquet(path).select("file_id", "line_no", "line")
+    """The export line table (``file_id, line_no, line``) at ``path``.
+
+    Parsing a line costs far more than reading it, so when the scan yields
+    fewer partitions than the session runs tasks in parallel (a few large
+    row groups), the lines are spread by their unique key first.  A large
+    input already scans into many partitions and is left as it is.
+    """
+    lines = spark.read.parquet(path).select("file_id", "line_no", "line")
+    return spread(lines, ["file_id", "line_no"])
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by unique ``keys`` over all task slots if it has fewer partitions."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -182,9 +197,14 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "fields", split_fields(F.col("_text"), F.col("separator"))
     )
     trimmed = F.transform(F.col("fields"), strip_space)
+    # Compare every field with the header only when the width and the first
+    # field already match, which data lines almost never do.
+    maybe_header = (F.size("fields") == F.col("column_count")) & (
+        strip_space(F.element_at("fields", 1)) == F.element_at("names", 1)
+    )
     status = (
         F.when(F.col("_text") == "", F.lit(BLANK))
-        .when(trimmed == F.col("names"), F.lit(REPEATED_HEADER))
+        .when(maybe_header & (trimmed == F.col("names")), F.lit(REPEATED_HEADER))
         .when(F.size("fields") > F.col("column_count"), F.lit(TOO_MANY_FIELDS))
     )
     return with_fields.withColumn("status", status).withColumn(
@@ -198,13 +218,11 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     Missing-value tokens become null; other text is kept exactly.  Short
     lines are padded with nulls; a role the file lacks is null.
     """
-    ok = parsed.where(F.col("status").isNull()).withColumn(
-        "_values", F.transform(F.col("fields"), null_token)
-    )
-    values = F.col("_values")
+    ok = parsed.where(F.col("status").isNull())
+    values = F.col("fields")
 
     def at(pos: Column) -> Column:
-        return F.try_element_at(values, pos)
+        return null_token(F.try_element_at(values, pos))
 
     return ok.select(
         "file_id",
