@@ -370,10 +370,11 @@ def _feed_path(data_dir: str) -> str:
     return f"{data_dir}/incident_feed.parquet"
 
 
-def _feed_job(spark: SparkSession, data_dir: str, scorer=None) -> "FeedJob":
+def _feed_job(spark: SparkSession, data_dir: str, reports=(), scorer=None) -> "FeedJob":
+    """Run the feed job over every message available, keeping only the named reports."""
     from crashlens.streaming.feed import FeedJob
 
-    job = FeedJob(spark, _feed_path(data_dir), run_dir(spark, "feed"), scorer=scorer)
+    job = FeedJob(spark, _feed_path(data_dir), run_dir(spark, "feed"), reports=tuple(reports), scorer=scorer)
     job.run()
     return job
 
@@ -414,22 +415,22 @@ def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_locality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live locality report over the feed's current incidents."""
-    return _feed_job(spark, data_dir).report("locality")
+    return _feed_job(spark, data_dir, reports=["locality"]).report("locality")
 
 
 def stream_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicle-type report over the feed's current incidents."""
-    return _feed_job(spark, data_dir).report("vehicle").select("vehicle_type", "unit_count")
+    return _feed_job(spark, data_dir, reports=["vehicle"]).report("vehicle").select("vehicle_type", "unit_count")
 
 
 def stream_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live weather report over the feed's current incidents."""
-    return _feed_job(spark, data_dir).report("weather")
+    return _feed_job(spark, data_dir, reports=["weather"]).report("weather")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per locality in hourly event-time windows, late messages included."""
-    return _feed_job(spark, data_dir).report("hourly")
+    return _feed_job(spark, data_dir, reports=["hourly"]).report("hourly")
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parse import to_count, to_quantity
 from crashlens.functions.text import strip_space
-from crashlens.operators.relational import join_lookup
 
 FEED_SCHEMA = (
     "feed_seq bigint, incident_code string, occurred_at timestamp_ntz, "
@@ -235,30 +234,37 @@ class FeedJob:
         # batch id rewrites the same partition.
         self._write_partition(batch.select(*CURRENT_COLUMNS), self.changes_path, batch_id)
         history = spark.read.parquet(self.changes_path)
-        changed = history.where(F.col("batch_id") == F.lit(batch_id)).select(*CURRENT_COLUMNS)
+        changed = (
+            history.where(F.col("batch_id") == F.lit(batch_id)).select(*CURRENT_COLUMNS).persist()
+        )
         previous = self._previous_versions(history, changed, batch_id)
-        for name in self.reports:
-            spec = REPORTS[name]
-            value_cols = (spec.count, *spec.measures)
-            new_rows = spec.rows(changed)
-            old_rows = spec.rows(previous).select(
-                *spec.keys, *[(-F.col(c)).alias(c) for c in value_cols]
-            )
-            deltas = (
-                new_rows.unionByName(old_rows)
-                .groupBy(*spec.keys)
-                .agg(*[F.sum(c).cast("bigint").alias(c) for c in value_cols])
-            )
-            self._write_partition(deltas, self.report_path(name), batch_id)
-        if self.scorer is not None:
-            scored = self.scorer(clean_feed_incidents(changed))
-            gone = changed.select("incident_code").join(
-                scored.select("incident_code"), "incident_code", "left_anti"
-            )
-            rows = scored.withColumn("live", F.lit(True)).unionByName(
-                gone.withColumn("live", F.lit(False)), allowMissingColumns=True
-            )
-            self._write_partition(rows, self.scored_path, batch_id)
+        try:
+            for name in self.reports:
+                spec = REPORTS[name]
+                value_cols = (spec.count, *spec.measures)
+                rows = spec.rows(changed)
+                if previous is not None:
+                    old_rows = spec.rows(previous).select(
+                        *spec.keys, *[(-F.col(c)).alias(c) for c in value_cols]
+                    )
+                    rows = rows.unionByName(old_rows)
+                deltas = rows.groupBy(*spec.keys).agg(
+                    *[F.sum(c).cast("bigint").alias(c) for c in value_cols]
+                )
+                self._write_partition(deltas, self.report_path(name), batch_id)
+            if self.scorer is not None:
+                scored = self.scorer(clean_feed_incidents(changed))
+                gone = changed.select("incident_code").join(
+                    scored.select("incident_code"), "incident_code", "left_anti"
+                )
+                rows = scored.withColumn("live", F.lit(True)).unionByName(
+                    gone.withColumn("live", F.lit(False)), allowMissingColumns=True
+                )
+                self._write_partition(rows, self.scored_path, batch_id)
+        finally:
+            changed.unpersist()
+            if previous is not None:
+                previous.unpersist()
 
     @staticmethod
     def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -270,14 +276,19 @@ class FeedJob:
             .parquet(path)
         )
 
-    def _previous_versions(self, history: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Versions of the changed incidents as of before this batch."""
+    def _previous_versions(
+        self, history: DataFrame, changed: DataFrame, batch_id: int
+    ) -> DataFrame | None:
+        """Versions of the changed incidents as of before this batch; None on the first batch.
+
+        The changelog holds at most one row per incident and batch, so no
+        incident code can be a hot key of this semi-join.
+        """
         earlier = history.where(F.col("batch_id") < F.lit(batch_id))
-        keys = changed.select("incident_code")
-        touched = join_lookup(
-            earlier, keys, ["incident_code"], salt_cols=["incident_code", "batch_id"], how="left_semi"
-        )
-        return latest(touched, "incident_code").select(*CURRENT_COLUMNS)
+        if earlier.limit(1).count() == 0:
+            return None
+        touched = earlier.join(changed.select("incident_code"), "incident_code", "left_semi")
+        return latest(touched, "incident_code").select(*CURRENT_COLUMNS).persist()
 
     # -- reading the results -------------------------------------------------
 
