@@ -29,13 +29,14 @@ COMBINED_SCHEMA = (
 
 def locality_report(rows: DataFrame) -> DataFrame:
     """Incidents and whole involved-party totals per exact locality label."""
-    agg = (
-        rows.where(F.col("locality").isNotNull())
-        .groupBy("locality")
-        .agg(
-            F.count(F.lit(1)).alias("incident_count"),
-            F.sum(sum_counts(F.col("quantities"))).cast("bigint").alias("total_involved"),
-        )
+    # The per-row total is computed in a projection, so the aggregation
+    # itself gets whole-stage code generation.
+    per_row = rows.where(F.col("locality").isNotNull()).select(
+        "locality", sum_counts(F.col("quantities")).alias("row_total")
+    )
+    agg = per_row.groupBy("locality").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.sum("row_total").cast("bigint").alias("total_involved"),
     )
     return sort_report(agg, "incident_count", "locality")
 
