@@ -40,6 +40,25 @@ class ExportSource:
         """Tables ``export_lines.parquet`` and ``export_files.parquet`` in ``folder``."""
         return cls(spark, f"{folder}/export_lines.parquet", f"{folder}/export_files.parquet")
 
+    @classmethod
+    def from_frames(cls, files: DataFrame, lines: DataFrame, key: str) -> "ExportSource":
+        """A source over DataFrames already in the landed-file and line shapes.
+
+        ``key`` names the source for the tables the jobs keep for it.
+        """
+        src = cls(files.sparkSession, f"{key}/export_lines", f"{key}/export_files")
+        src.__dict__["files"] = files.select("file_id", "file_name", "landed_at")
+        src.__dict__["lines"] = X.spread(lines.select("file_id", "line_no", "line"), ["file_id", "line_no"])
+        return src
+
+    @classmethod
+    def from_landed_files(cls, spark: SparkSession, path: str, glob: str | None = None) -> "ExportSource":
+        """A source over raw delimited files below ``path``."""
+        from crashlens.sources.files import read_landed_files
+
+        files, lines = read_landed_files(spark, path, glob)
+        return cls.from_frames(files, lines, path)
+
     @property
     def folder(self) -> str:
         return os.path.dirname(self.lines_path)
