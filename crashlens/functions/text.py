@@ -31,12 +31,14 @@ def strip_space(col: Column | str) -> Column:
 
 def strip_bom(col: Column | str) -> Column:
     """Remove a leading byte-order mark."""
-    return F.regexp_replace(_as_col(col), "^" + BOM, "")
+    c = _as_col(col)
+    return F.when(c.startswith(BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def strip_cr(col: Column | str) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_as_col(col), "\r\\z", "")
+    c = _as_col(col)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def fold_name(col: Column | str) -> Column:
