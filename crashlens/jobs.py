@@ -34,17 +34,12 @@ def _source(spark: SparkSession, data_dir: str) -> I.ExportSource:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident rows parsed from the landed files, for jobs that read them once.
-
-    The parse runs in the same stage as the job's own first step (usually a
-    partial aggregation), so nothing is stored in between.
-    """
-    return _source(spark, data_dir).rows
+    """Incident rows of the landed files, parsed once per version of the input."""
+    return I.stored_rows(_source(spark, data_dir))
 
 
 def _stored_rows(src: I.ExportSource) -> DataFrame:
-    """Incident rows stored for this run, for jobs that read them several times."""
-    return src.materialize(src.rows, "incidents")
+    return I.stored_rows(src)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +47,9 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segmentation(spark: SparkSession, data_dir: str) -> Segmentation:
-    return Segmentation(_clean(spark, data_dir))
+    """The segmentation of this version of the input; fitted models are kept beside it."""
+    src = _source(spark, data_dir)
+    return Segmentation(I.build_clean_table(src), store=src.table(f"models-{src.fingerprint}"))
 
 
 # -- ingest and its checks ---------------------------------------------------
@@ -102,7 +99,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: header width and accepted, clean and skipped row counts."""
     src = _source(spark, data_dir)
     rows = _stored_rows(src)
-    clean = I.build_clean_table(src, rows)
+    clean = I.build_clean_table(src)
     return I.export_profile(src.files, src.layouts, rows, clean, src.malformed)
 
 
@@ -460,7 +457,7 @@ EXPORT_TABLES = (
 def _dashboard_tables(spark: SparkSession, data_dir: str, k: int) -> dict[str, DataFrame]:
     src = _source(spark, data_dir)
     rows = _stored_rows(src)
-    seg = Segmentation(I.build_clean_table(src, rows))
+    seg = Segmentation(I.build_clean_table(src), store=src.table(f"models-{src.fingerprint}"))
     reports = {
         "locality_report": R.locality_report(rows),
         "vehicle_report": R.vehicle_report(rows),

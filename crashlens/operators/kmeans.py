@@ -21,7 +21,8 @@ from __future__ import annotations
 import sys
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,18 @@ class KMeansFit:
     start: list[tuple[float, float]]
     restarts: int
     elapsed_seconds: float
+    requested_k: int | None = None
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "KMeansFit":
+        d = json.loads(text)
+        d["centres"] = [tuple(c) for c in d["centres"]]
+        d["start"] = [tuple(c) for c in d["start"]]
+        d["trace"] = [tuple(t) for t in d["trace"]]
+        return cls(**d)
 
 
 def _sq_dist(centre: tuple[float, float], x: str = "x", y: str = "y") -> Column:

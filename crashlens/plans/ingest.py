@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.parse import hour_of, to_count, to_quantity
 from crashlens.operators.features import clean_incidents
 from crashlens.operators.relational import join_lookup
-from crashlens.session import run_dir, table_dir
+from crashlens.session import input_fingerprint, run_dir, stored_table, table_dir
 from crashlens.sources import exports as X
 
 INGEST_SCHEMA = (
@@ -34,6 +34,7 @@ class ExportSource:
     spark: SparkSession
     lines_path: str
     files_path: str
+    key: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "ExportSource":
@@ -44,9 +45,10 @@ class ExportSource:
     def from_frames(cls, files: DataFrame, lines: DataFrame, key: str) -> "ExportSource":
         """A source over DataFrames already in the landed-file and line shapes.
 
-        ``key`` names the source for the tables the jobs keep for it.
+        ``key`` is the path the frames were read from: it names the source's
+        kept tables, and the files under it identify their version.
         """
-        src = cls(files.sparkSession, f"{key}/export_lines", f"{key}/export_files")
+        src = cls(files.sparkSession, key, key, key=key)
         src.__dict__["files"] = files.select("file_id", "file_name", "landed_at")
         src.__dict__["lines"] = X.spread(lines.select("file_id", "line_no", "line"), ["file_id", "line_no"])
         return src
@@ -61,7 +63,8 @@ class ExportSource:
 
     @property
     def folder(self) -> str:
-        return os.path.dirname(self.lines_path)
+        """The name under which the jobs keep this source's tables."""
+        return self.key or os.path.dirname(self.lines_path)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -92,6 +95,19 @@ class ExportSource:
         """Folder of a table the jobs keep for this source."""
         return table_dir(self.spark, name, self.folder)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Identity of the input files (names, sizes, modification times)."""
+        return input_fingerprint(self.spark, [self.lines_path, self.files_path])
+
+    def stored(self, name: str, build) -> DataFrame:
+        """A table derived from this source, built once per version of the input.
+
+        Jobs over the same unchanged input share it; a changed input has a
+        new fingerprint and so a new table.
+        """
+        return stored_table(self.spark, self.table(f"{name}-{self.fingerprint}"), build)
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` for the rest of this run and read it back.
 
@@ -131,14 +147,18 @@ def publish_clean_table(src: ExportSource, rows: DataFrame | None = None) -> Dat
     return write_table(clean_incidents(base), src.table("clean_incidents"))
 
 
-def build_clean_table(src: ExportSource, rows: DataFrame | None = None) -> DataFrame:
-    """Write the clean incident table for this run and return it as stored.
+def stored_rows(src: ExportSource) -> DataFrame:
+    """The incident rows of this version of the input, parsed once and kept for reuse."""
+    return src.stored("incidents", lambda: src.rows)
+
+
+def build_clean_table(src: ExportSource) -> DataFrame:
+    """The clean incident table of this version of the input, kept for reuse.
 
     The clustering jobs scan it many times; reading the stored table keeps
     each scan short and independent of the parse that produced it.
     """
-    base = rows if rows is not None else src.rows
-    return src.materialize(clean_incidents(base), "clean_incidents")
+    return src.stored("clean_incidents", lambda: clean_incidents(stored_rows(src)))
 
 
 def parse_quantities(rows: DataFrame) -> DataFrame:

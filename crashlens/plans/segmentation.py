@@ -31,6 +31,7 @@ from crashlens.operators.features import (
 )
 from crashlens.operators.relational import jitter, sample_exact, union_all
 from crashlens.operators.silhouette import silhouette
+from crashlens.session import stored_table
 
 SEED = 42
 ELBOW_KS = range(1, 11)
@@ -72,10 +73,13 @@ def cluster_label(col) -> F.Column:
 class Segmentation:
     """k-means segmentation of one clean incident table."""
 
-    def __init__(self, clean: DataFrame, seed: int = SEED):
+    def __init__(self, clean: DataFrame, seed: int = SEED, store: str | None = None):
+        """``store``, when given, is a folder where fitted models of this exact
+        clean table are kept, so later jobs reuse a fit instead of redoing it."""
         self.clean = clean
         self.spark: SparkSession = clean.sparkSession
         self.seed = seed
+        self.store = store
         self._fits: dict[int, KM.KMeansFit] = {}
 
     @cached_property
@@ -142,16 +146,31 @@ class Segmentation:
         """The best of ten seeded restarts for ``k`` (clamped, and capped at the distinct points)."""
         k = clamp_k(k)
         if k not in self._fits:
-            t0 = time.time()
-            eff = max(1, min(k, self.distinct_points))
-            result = KM.fit_many(
-                self.points, [eff], KM.N_INIT, self.scaling.non_constant, self.seed
-            )[eff]
-            result.elapsed_seconds = time.time() - t0
-            result.requested_k = k  # type: ignore[attr-defined]
-            self._fits[k] = result
+            self._fits[k] = self._kept(k, lambda: self._fit_now(k))
         return self._fits[k]
 
+    def _fit_now(self, k: int) -> KM.KMeansFit:
+        t0 = time.time()
+        eff = max(1, min(k, self.distinct_points))
+        result = KM.fit_many(self.points, [eff], KM.N_INIT, self.scaling.non_constant, self.seed)[eff]
+        result.elapsed_seconds = time.time() - t0
+        result.requested_k = k
+        return result
+
+    def _kept(self, k: int, make) -> KM.KMeansFit:
+        """The stored fit for ``k`` if this table has one, else ``make()`` stored for later."""
+        if self.store is None:
+            return make()
+        folder = f"{self.store}/k{k}-seed{self.seed}-n{KM.N_INIT}-it{KM.MAX_ITER}-tol{KM.TOL}"
+        made: list[KM.KMeansFit] = []
+
+        def build() -> DataFrame:
+            made.append(make())
+            return self.spark.createDataFrame([(made[0].to_json(),)], "model string")
+
+        row = stored_table(self.spark, folder, build).first()
+        return made[0] if made else KM.KMeansFit.from_json(row["model"])
+
     def fit_table(self, fit: KM.KMeansFit) -> DataFrame:
         data = [
             (i, float(c[0]), float(c[1]), int(fit.sizes[i])) for i, c in enumerate(fit.centres)
@@ -181,8 +200,8 @@ class Segmentation:
             curve += [(k, f.inertia) for k, f in zip(ks, fits[: len(ks)])]
             for k, f in zip(wanted, fits[len(ks):]):
                 f.elapsed_seconds = time.time() - t0
-                f.requested_k = k  # type: ignore[attr-defined]
-                self._fits[k] = f
+                f.requested_k = k
+                self._fits[k] = self._kept(k, lambda f=f: f)
         self._elbow = curve
         return curve
 
@@ -286,7 +305,7 @@ class Segmentation:
         row = (
             "k-means",
             "k-means++",
-            int(getattr(fit, "requested_k", fit.k)),
+            int(fit.requested_k or fit.k),
             KM.N_INIT,
             KM.MAX_ITER,
             KM.TOL,

@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "crashlens"
 
@@ -61,6 +61,57 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{APP_FOLDER}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths``: their names, sizes and modification times.
+
+    Uses the Hadoop file system of each path, so it works on any store Spark
+    reads; only metadata is listed, no data is read.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def stored_table(spark: SparkSession, folder: str, build) -> DataFrame:
+    """Read the table stored in ``folder``, writing it from ``build()`` first if absent.
+
+    Every write goes to a fresh attempt folder and counts only once Spark has
+    committed it (its ``_SUCCESS`` marker exists), so an interrupted write is
+    never read and never has to be removed.  A stored table is never
+    rewritten: new inputs get a new folder through their fingerprint.
+    """
+    done = _committed_attempt(spark, folder)
+    if done is None:
+        done = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+        build().write.parquet(done)
+    return spark.read.parquet(done)
+
+
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName()):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            return st.getPath().toString()
+    return None
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the adaptive-execution and time-zone settings the jobs are planned for."""
     for key, value in RECOMMENDED_CONF.items():
