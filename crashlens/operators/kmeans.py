@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 
 N_INIT = 10
 MAX_ITER = 300
+# Up to this many point partitions, per-task partial results are combined
+# on the driver; beyond it Spark reduces them.
+DIRECT_PARTIALS = 32
 TOL = 1e-4
 SEED = 42
 
@@ -174,6 +177,12 @@ def _seed_step(points: DataFrame, runs: list[Run], step: int) -> dict[int, tuple
         )
 
     cand = points.select("x", "y", "w").mapInPandas(draw, "run long, key double, x double, y double")
+    if points.rdd.getNumPartitions() <= DIRECT_PARTIALS:
+        best: dict[int, tuple[float, float, float]] = {}
+        for row in cand.collect():
+            if row["run"] not in best or row["key"] < best[row["run"]][0]:
+                best[row["run"]] = (row["key"], row["x"], row["y"])
+        return {run: (v[1], v[2]) for run, v in best.items()}
     rows = (
         cand.groupBy("run")
         .agg(F.min_by("x", "key").alias("px"), F.min_by("y", "key").alias("py"))
@@ -220,20 +229,24 @@ def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict[int, tuple
     sums = points.select("x", "y", "w").mapInPandas(
         partial, "run long, cid int, sw double, sx double, sy double, sd double"
     )
-    rows = (
-        sums.groupBy("run", "cid")
-        .agg(F.sum("sw").alias("sw"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sd").alias("sd"))
-        .collect()
-    )
-    out: dict[int, dict[int, tuple]] = {}
-    for row in rows:
-        out.setdefault(row["run"], {})[row["cid"]] = (
-            float(row["sw"]),
-            float(row["sx"]),
-            float(row["sy"]),
-            float(row["sd"]),
+    if points.rdd.getNumPartitions() <= DIRECT_PARTIALS:
+        # Few tasks: their partial sums (tasks x runs x k rows) are added up
+        # here, saving a shuffle stage per pass.
+        rows = sums.collect()
+    else:
+        rows = (
+            sums.groupBy("run", "cid")
+            .agg(F.sum("sw").alias("sw"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sd").alias("sd"))
+            .collect()
         )
-    return out
+    out: dict[int, dict[int, list[float]]] = {}
+    for row in rows:
+        acc = out.setdefault(row["run"], {}).setdefault(row["cid"], [0.0, 0.0, 0.0, 0.0])
+        acc[0] += float(row["sw"])
+        acc[1] += float(row["sx"])
+        acc[2] += float(row["sy"])
+        acc[3] += float(row["sd"])
+    return {run: {c: tuple(v) for c, v in per.items()} for run, per in out.items()}
 
 
 def _farthest(points: DataFrame, run: Run, count: int) -> list[tuple[float, float]]:

@@ -133,7 +133,7 @@ def ingest(src: ExportSource) -> DataFrame:
     A rerun replaces both tables.  Returns the incident table as stored.
     """
     quarantine(src)
-    return write_table(src.rows, src.table("incidents"))
+    return write_table(stored_rows(src), src.table("incidents"))
 
 
 def quarantine(src: ExportSource) -> DataFrame:
@@ -141,10 +141,9 @@ def quarantine(src: ExportSource) -> DataFrame:
     return write_table(src.malformed, src.table("malformed_lines"))
 
 
-def publish_clean_table(src: ExportSource, rows: DataFrame | None = None) -> DataFrame:
+def publish_clean_table(src: ExportSource) -> DataFrame:
     """Write the clean incident table to its published place, replacing the last one."""
-    base = rows if rows is not None else src.rows
-    return write_table(clean_incidents(base), src.table("clean_incidents"))
+    return write_table(build_clean_table(src), src.table("clean_incidents"))
 
 
 def stored_rows(src: ExportSource) -> DataFrame:

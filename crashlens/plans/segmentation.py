@@ -188,6 +188,12 @@ class Segmentation:
         top = min(max(ELBOW_KS), self.distinct_points)
         if top < 1:
             return []
+        kept = self._kept_curve()
+        if kept is not None:
+            for k in also_fit or []:
+                self.fit(k)
+            self._elbow = kept
+            return kept
         curve = [(1, KM.inertia_rows_times_features(self.scaling.rows, self.scaling.non_constant))]
         ks = [k for k in ELBOW_KS if 2 <= k <= top]
         wanted = [clamp_k(k) for k in (also_fit or []) if clamp_k(k) not in self._fits]
@@ -203,8 +209,30 @@ class Segmentation:
                 f.requested_k = k
                 self._fits[k] = self._kept(k, lambda f=f: f)
         self._elbow = curve
+        self._keep_curve(curve)
         return curve
 
+    def _curve_folder(self) -> str | None:
+        if self.store is None:
+            return None
+        return f"{self.store}/elbow-seed{self.seed}-n{ELBOW_RESTARTS}-it{KM.MAX_ITER}-tol{KM.TOL}"
+
+    def _kept_curve(self) -> list[tuple[int, float]] | None:
+        folder = self._curve_folder()
+        if folder is None:
+            return None
+        from crashlens.session import committed_table
+
+        table = committed_table(self.spark, folder)
+        if table is None:
+            return None
+        return sorted((int(r["k"]), float(r["inertia"])) for r in table.collect())
+
+    def _keep_curve(self, curve: list[tuple[int, float]]) -> None:
+        folder = self._curve_folder()
+        if folder is not None:
+            stored_table(self.spark, folder, lambda: self.spark.createDataFrame(curve, "k int, inertia double"))
+
     def elbow_table(self) -> DataFrame:
         curve = getattr(self, "_elbow", None) or self.elbow()
         return self.spark.createDataFrame(curve, "k int, inertia double")

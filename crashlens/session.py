@@ -99,6 +99,12 @@ def stored_table(spark: SparkSession, folder: str, build) -> DataFrame:
     return spark.read.parquet(done)
 
 
+def committed_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table stored in ``folder``, or None if none has been committed."""
+    done = _committed_attempt(spark, folder)
+    return spark.read.parquet(done) if done else None
+
+
 def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
     sc = spark.sparkContext
     jvm = sc._jvm
