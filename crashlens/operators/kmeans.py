@@ -249,6 +249,50 @@ def _lloyd_pass(points: DataFrame, runs: list[Run]) -> dict[int, dict[int, tuple
     return {run: {c: tuple(v) for c, v in per.items()} for run, per in out.items()}
 
 
+def fixed_pass(
+    points: DataFrame, centres: list[tuple[float, float]], previous: list[tuple[float, float]] | None
+) -> tuple[dict[int, tuple[float, float, float, float]], int | None]:
+    """One pass of a single Lloyd run that also counts rows changing cluster.
+
+    Returns per cluster (weight, sum wx, sum wy, sum w d2) under ``centres``
+    and the weight of points whose nearest centre differs under ``previous``.
+    """
+    _ship_kernels()
+    cur = np.array(centres, dtype=float).reshape(-1, 2)
+    prev = None if previous is None else np.array(previous, dtype=float).reshape(-1, 2)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        k = len(cur)
+        acc = np.zeros((k, 4))
+        changed = 0.0
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype=float)
+            y = pdf["y"].to_numpy(dtype=float)
+            w = pdf["w"].to_numpy(dtype=float)
+            cid, d2 = _min_d2(x, y, cur)
+            acc[:, 0] += np.bincount(cid, weights=w, minlength=k)
+            acc[:, 1] += np.bincount(cid, weights=w * x, minlength=k)
+            acc[:, 2] += np.bincount(cid, weights=w * y, minlength=k)
+            acc[:, 3] += np.bincount(cid, weights=w * d2, minlength=k)
+            if prev is not None:
+                changed += float(w[_min_d2(x, y, prev)[0] != cid].sum())
+        yield pd.DataFrame(
+            {
+                "cid": list(range(k)) + [-1],
+                "sw": list(acc[:, 0]) + [changed],
+                "sx": list(acc[:, 1]) + [0.0],
+                "sy": list(acc[:, 2]) + [0.0],
+                "sd": list(acc[:, 3]) + [0.0],
+            }
+        )
+
+    sums = points.select("x", "y", "w").mapInPandas(partial, "cid int, sw double, sx double, sy double, sd double")
+    rows = sums.groupBy("cid").agg(*[F.sum(c).alias(c) for c in ("sw", "sx", "sy", "sd")]).collect()
+    per = {r["cid"]: (r["sw"], r["sx"], r["sy"], r["sd"]) for r in rows if r["cid"] >= 0 and r["sw"] > 0}
+    moved = next((r["sw"] for r in rows if r["cid"] == -1), 0.0)
+    return per, (None if previous is None else int(round(moved)))
+
+
 def _farthest(points: DataFrame, run: Run, count: int) -> list[tuple[float, float]]:
     """The ``count`` points farthest from their nearest centre, for empty clusters."""
     _, d2 = nearest(run.centres)

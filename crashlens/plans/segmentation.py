@@ -11,8 +11,10 @@ clean table with the centres as literals: a projection, no join.
 
 from __future__ import annotations
 
+import json
 import math
 import time
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -465,6 +467,20 @@ class Segmentation:
         centres, so the rows that changed cluster are counted in the same job.
         Returns the trace rows, the final centres and the final sizes.
         """
+        if self.store is not None:
+            folder = f"{self.store}/fixed-start-{FIXED_MAX_ITER}"
+            made: list[tuple] = []
+
+            def build() -> DataFrame:
+                made.append(self._fixed_start_now())
+                return self.spark.createDataFrame([(json.dumps(made[0]),)], "run string")
+
+            row = stored_table(self.spark, folder, build).first()
+            trace, centres, sizes = made[0] if made else json.loads(row["run"])
+            return trace, [tuple(c) for c in centres], sizes
+        return self._fixed_start_now()
+
+    def _fixed_start_now(self) -> tuple[list[dict], list[tuple[float, float]], list[float]]:
         pts = (
             self.points.select(
                 F.round("x", FIXED_DECIMALS).alias("x"),
@@ -478,39 +494,21 @@ class Segmentation:
         centres = list(FIXED_START)
         prev: list[tuple[float, float]] | None = None
         trace: list[dict] = []
-        sizes: list[float] = []
         it = 0
         while True:
-            cur_id, d2 = KM.nearest(centres)
-            prev_id = KM.nearest(prev)[0] if prev is not None else F.lit(None).cast("int")
-            stats = (
-                pts.select("x", "y", "w", cur_id.alias("cid"), prev_id.alias("pid"), d2.alias("d2"))
-                .groupBy("cid")
-                .agg(
-                    F.sum("w").alias("sw"),
-                    F.round(F.sum(F.col("w") * F.col("x")) / F.sum("w"), FIXED_DECIMALS).alias("mx"),
-                    F.round(F.sum(F.col("w") * F.col("y")) / F.sum("w"), FIXED_DECIMALS).alias("my"),
-                    F.sum(F.col("w") * F.col("d2")).alias("sd"),
-                    F.sum(F.when(F.col("pid") != F.col("cid"), F.col("w")).otherwise(0)).alias("changed"),
-                )
-                .collect()
-            )
-            per = {r["cid"]: r for r in stats}
-            inertia = float(sum(r["sd"] for r in stats))
-            changed = int(sum(r["changed"] for r in stats)) if prev is not None else None
+            per, changed = KM.fixed_pass(pts, centres, prev)
+            inertia = float(sum(v[3] for v in per.values()))
             movement = (
                 sum((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 for a, b in zip(centres, prev))
                 if prev is not None
                 else None
             )
-            trace.append(
-                {"iteration": it, "inertia": inertia, "movement": movement, "changed_rows": changed}
-            )
-            sizes = [float(per[i]["sw"]) if i in per else 0.0 for i in range(len(centres))]
-            if (changed is not None and changed == 0) or it >= FIXED_MAX_ITER:
+            trace.append({"iteration": it, "inertia": inertia, "movement": movement, "changed_rows": changed})
+            sizes = [per[i][0] if i in per else 0.0 for i in range(len(centres))]
+            if changed == 0 or it >= FIXED_MAX_ITER:
                 break
             new = [
-                (float(per[i]["mx"]), float(per[i]["my"])) if i in per else centres[i]
+                (_round6(per[i][1] / per[i][0]), _round6(per[i][2] / per[i][0])) if i in per else centres[i]
                 for i in range(len(centres))
             ]
             prev, centres = centres, new
@@ -548,6 +546,11 @@ class Segmentation:
             self.points.unpersist()
 
 
+def _round6(v: float) -> float:
+    """Round half up at 6 decimals on the shortest decimal form, as Spark's round does."""
+    return float(Decimal(repr(v)).quantize(Decimal("1e-6"), rounding=ROUND_HALF_UP))
+
+
 def _state(i: int, n: int) -> str:
     if i == 0:
         return "initial"
