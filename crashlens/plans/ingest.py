@@ -253,7 +253,7 @@ def ingest_new_files(src: ExportSource, cutoff, target: str) -> DataFrame:
     # the partitions to rewrite.
     due_ids = due.distinct()
     if due_ids.limit(1).count() > 0:
-        lines = src.lines.join(due_ids, "file_id", "left_semi")
+        lines = join_lookup(src.lines, due_ids, ["file_id"], salt_cols=["file_id", "line_no"], how="left_semi")
         layouts = X.file_layouts(lines)
         rows = X.accepted_rows(X.parse_lines(lines, layouts))
         (
