@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.parse import hour_of, sum_counts, sum_quantities, to_count
+from crashlens.functions.parse import hour_of, sum_quantities, to_count
 from crashlens.functions.text import strip_space
 
 CLEAN_COLUMNS = [
@@ -29,16 +29,6 @@ CLEAN_COLUMNS = [
     "hour",
 ]
 
-FEATURES = ("hour", "total_involved")
-
-
-def with_totals(rows: DataFrame) -> DataFrame:
-    """Add total_involved (decimal sum of quantities) and total_count (whole sum)."""
-    return rows.withColumn("total_involved", sum_quantities(F.col("quantities"))).withColumn(
-        "total_count", sum_counts(F.col("quantities"))
-    )
-
-
 def clean_incidents(rows: DataFrame) -> DataFrame:
     """Incident rows with a valid hour and a positive total of involved parties."""
     derived = rows.select(
@@ -212,6 +202,4 @@ __all__ = [
     "scaling_stats",
     "scaling_table",
     "standardize",
-    "strip_space",
-    "with_totals",
 ]

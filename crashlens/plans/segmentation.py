@@ -137,13 +137,6 @@ class Segmentation:
 
     # -- fitting ---------------------------------------------------------
 
-    def fit_many(self, ks: list[int], restarts: int) -> dict[int, KM.KMeansFit]:
-        """Best-of-``restarts`` fits for several k, advanced together."""
-        ks = sorted({min(k, self.distinct_points) for k in ks if k >= 1})
-        if not ks:
-            return {}
-        return KM.fit_many(self.points, ks, restarts, self.scaling.non_constant, self.seed)
-
     def fit(self, k: int | None = DEFAULT_K) -> KM.KMeansFit:
         """The best of ten seeded restarts for ``k`` (clamped, and capped at the distinct points)."""
         k = clamp_k(k)
