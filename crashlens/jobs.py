@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,13 @@ from crashlens.plans import requests as Q
 from crashlens.plans.segmentation import Segmentation
 from crashlens.plans.segmentation import relative_inertia as _relative_inertia
 from crashlens.plans.segmentation import suggest_k as _suggest_k
-from crashlens.session import run_dir
+from crashlens.session import input_fingerprint, run_dir, table_dir
 
 log = logging.getLogger("crashlens")
 
+# Tables published at the same time by one job.
+PUBLISH_THREADS = 4
+
 
 def _source(spark: SparkSession, data_dir: str) -> I.ExportSource:
     return I.ExportSource.in_folder(spark, data_dir)
@@ -367,11 +371,27 @@ def _feed_path(data_dir: str) -> str:
     return f"{data_dir}/incident_feed.parquet"
 
 
-def _feed_job(spark: SparkSession, data_dir: str, reports=(), scorer=None) -> "FeedJob":
-    """Run the feed job over every message available, keeping only the named reports."""
+def _feed_job(spark: SparkSession, data_dir: str, scorer_source=None) -> "FeedJob":
+    """The feed job for this version of the feed, run up to every message available.
+
+    The job keeps all live reports in a target named after the feed's
+    fingerprint: the first job of an application processes the feed, and
+    later jobs restart from its checkpoint, find nothing new and read the
+    results.  Scored incidents depend on the export model as well, so they
+    get a target keyed by both inputs.
+    """
     from crashlens.streaming.feed import FeedJob
 
-    job = FeedJob(spark, _feed_path(data_dir), run_dir(spark, "feed"), reports=tuple(reports), scorer=scorer)
+    feed = _feed_path(data_dir)
+    version = input_fingerprint(spark, [feed])
+    if scorer_source is None:
+        target = table_dir(spark, f"feed-{version}", data_dir)
+        scorer = None
+    else:
+        seg, fit, key = scorer_source
+        target = table_dir(spark, f"feed-scored-{version}-{key}", data_dir)
+        scorer = seg.scorer(fit)
+    job = FeedJob(spark, feed, target, scorer=scorer)
     job.run()
     return job
 
@@ -412,30 +432,30 @@ def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_locality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live locality report over the feed's current incidents."""
-    return _feed_job(spark, data_dir, reports=["locality"]).report("locality")
+    return _feed_job(spark, data_dir).report("locality")
 
 
 def stream_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicle-type report over the feed's current incidents."""
-    return _feed_job(spark, data_dir, reports=["vehicle"]).report("vehicle").select("vehicle_type", "unit_count")
+    return _feed_job(spark, data_dir).report("vehicle").select("vehicle_type", "unit_count")
 
 
 def stream_weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live weather report over the feed's current incidents."""
-    return _feed_job(spark, data_dir, reports=["weather"]).report("weather")
+    return _feed_job(spark, data_dir).report("weather")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per locality in hourly event-time windows, late messages included."""
-    return _feed_job(spark, data_dir, reports=["hourly"]).report("hourly")
+    return _feed_job(spark, data_dir).report("hourly")
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Feed incidents scored against the segmentation fitted on the export data."""
+    src = _source(spark, data_dir)
     seg = _segmentation(spark, data_dir)
     fit = seg.fit(k)
-    scorer = seg.scorer(fit)
-    return _feed_job(spark, data_dir, scorer=scorer).scored()
+    return _feed_job(spark, data_dir, scorer_source=(seg, fit, f"{src.fingerprint}-k{k}")).scored()
 
 
 # -- dashboard, publishing and serving -------------------------------------------
@@ -475,8 +495,8 @@ def publish(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") ->
     if fmt not in ("json", "csv", "parquet"):
         raise ValueError(f"unsupported format {fmt!r}; use json, csv or parquet")
     spark = next(iter(tables.values())).sparkSession
-    written = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, str, int]:
         path = f"{folder}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
@@ -485,7 +505,11 @@ def publish(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") ->
         reader = spark.read.format(fmt)
         if fmt == "csv":
             reader = reader.option("header", True)
-        written.append((name, fmt, reader.load(path).count()))
+        return name, fmt, reader.load(path).count()
+
+    # The tables are small and independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        written = list(pool.map(lambda item: write(*item), tables.items()))
     return spark.createDataFrame(written, "name string, format string, rows bigint")
 
 
