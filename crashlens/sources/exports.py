@@ -66,12 +66,24 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(lines, ["file_id", "line_no"])
 
 
+# Stored bytes of export lines per parsing task when a small input is spread.
+SPREAD_BYTES = 256 * 1024
+
+
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by unique ``keys`` over all task slots if it has fewer partitions."""
+    """Hash-partition ``df`` by unique ``keys`` when it scans into too few partitions.
+
+    The target is one task per ``SPREAD_BYTES`` of stored input, at most the
+    session's task slots, so a small input on a large cluster does not turn
+    into thousands of tiny tasks.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *keys)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= slots:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(slots, max(current, -(-size // SPREAD_BYTES)))
+    return df.repartition(target, *keys) if target > current else df
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
