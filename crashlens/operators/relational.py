@@ -27,8 +27,8 @@ def join_lookup(
     on: Sequence[str],
     salt_cols: Sequence[str],
     how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    buckets: int = SALT_BUCKETS,
+    row_limit: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup table keyed by ``on``.
 
@@ -41,6 +41,8 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("join_lookup supports inner, left, left_semi and left_anti joins")
+    row_limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
+    buckets = SALT_BUCKETS if buckets is None else buckets
     if small.count() <= row_limit:
         return big.join(F.broadcast(small), list(on), how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets))

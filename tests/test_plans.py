@@ -31,3 +31,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     one = sorted(map(tuple, R.vehicle_report(src.rows.coalesce(1)).collect()))
     many = sorted(map(tuple, R.vehicle_report(src.rows.repartition(7)).collect()))
     assert one == many
+
+
+def test_salted_layout_join_gives_the_same_rows(spark, odd, monkeypatch):
+    from crashlens.operators import relational
+
+    broadcast = sorted(map(tuple, R.vehicle_report(I.ExportSource.in_folder(spark, odd).rows).collect()))
+    # Pretend the layout table is too large to broadcast: the join is salted.
+    monkeypatch.setattr(relational, "BROADCAST_ROW_LIMIT", 0)
+    rows = I.ExportSource.in_folder(spark, odd).rows
+    assert "_salt" in rows._jdf.queryExecution().analyzed().toString()
+    salted = sorted(map(tuple, R.vehicle_report(rows).collect()))
+    assert salted == broadcast
