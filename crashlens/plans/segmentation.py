@@ -145,6 +145,8 @@ class Segmentation:
         return self._fits[k]
 
     def _fit_now(self, k: int) -> KM.KMeansFit:
+        if self.distinct_points == 0:
+            raise ValueError("no clean incidents to segment: every row lacks a valid hour or parties")
         t0 = time.time()
         eff = max(1, min(k, self.distinct_points))
         result = KM.fit_many(self.points, [eff], KM.N_INIT, self.scaling.non_constant, self.seed)[eff]

@@ -174,3 +174,12 @@ def test_risk_tiers_order_by_centroid(spark):
     assert [r["tier_name"] for r in tiers] == ["Zona Segura", "Riesgo Bajo", "Riesgo Medio", "Riesgo Alto"]
     assert [(round(r["total_involved"]), round(r["hour"])) for r in tiers] == [(1, 6), (1, 18), (5, 6), (5, 18)]
     assert all(r["incident_count"] == 2 for r in tiers)
+
+
+def test_empty_table_cannot_be_segmented(spark):
+    seg = Segmentation(clean_table(spark, []))
+    assert seg.elbow() == []
+    with pytest.raises(ValueError, match="no clean incidents"):
+        seg.fit(3)
+    ranges = {r["feature"]: (r["min_value"], r["rows"]) for r in seg.feature_ranges().collect()}
+    assert ranges == {"hour": (None, 0), "total_involved": (None, 0)}
