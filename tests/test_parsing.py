@@ -164,3 +164,26 @@ def test_unicode_digit_table_is_complete():
     src, dst = unicode_digits()
     assert len(src) == len(dst) > 600
     assert all(int(c) == int(d) for c, d in zip(src, dst))
+
+
+def test_missing_role_gives_an_empty_typed_report(spark, scratch):
+    from crashlens.plans.ingest import write_table
+
+    _, rows, _ = parse(spark, {1: ["Hora;Tipo implicado 1;Cant.", "7:00;Bus;1"]})
+    weather = R.weather_report(rows)
+    assert weather.count() == 0
+    stored = write_table(weather, f"{scratch}/weather_report")
+    assert [(f.name, f.dataType.simpleString()) for f in stored.schema.fields] == [
+        ("weather", "string"),
+        ("incident_count", "bigint"),
+    ]
+    assert R.locality_report(rows).count() == 0
+    assert [tuple(r) for r in R.vehicle_report(rows).collect()] == [("Bus", 1)]
+
+
+def test_command_line_lists_every_job(capsys):
+    from crashlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "locality_report" in names and "stream_hourly_counts" in names and len(names) >= 60
