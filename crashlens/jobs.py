@@ -2,9 +2,9 @@
 tables (``export_files``, ``export_lines``, ``incident_feed``,
 ``dashboard_requests`` as Parquet) and returns the job's result DataFrame.
 
-Jobs that the contracts of the data team require to leave a table behind
-(the incident table, the clean table, the published reports) write it below
-the session's checkpoint folder; see ``crashlens.session``.
+Jobs whose purpose includes leaving a table behind (the incident table, the
+clean table, the published reports) write it below the session's checkpoint
+folder; see ``crashlens.session``.
 """
 
 from __future__ import annotations
