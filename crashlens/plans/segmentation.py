@@ -56,7 +56,7 @@ TIER_DESCRIPTIONS = [
 EXTRA_TIER_PREFIX = "Clúster"
 EXTRA_TIER_DESCRIPTION = "Segmento adicional de datos detectado."
 
-# Fixed starting centres (hour_z, total_z) of the reference Lloyd run.
+# Fixed starting centres (hour_z, total_z) of the fully determined Lloyd run.
 FIXED_START = [(-1.0, -1.0), (-1.0, 1.0), (1.0, -1.0), (1.0, 1.0)]
 FIXED_MAX_ITER = 20
 FIXED_DECIMALS = 6
@@ -453,7 +453,7 @@ class Segmentation:
 
         return score
 
-    # -- the fixed-start reference run -------------------------------------
+    # -- the fixed-start Lloyd run ------------------------------------------
 
     def fixed_start(self) -> tuple[list[dict], list[tuple[float, float]], list[float]]:
         """Lloyd's algorithm from fixed centres on features rounded to 6 decimals.
