@@ -144,7 +144,9 @@ def _vehicle_rows(df: DataFrame) -> DataFrame:
 
 
 def _hourly_rows(df: DataFrame) -> DataFrame:
-    start = F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz")
+    t = F.col("occurred_at")
+    # Truncated on the wall clock itself: no session time zone is involved.
+    start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     return df.where(F.col("occurred_at").isNotNull() & F.col("locality").isNotNull()).select(
         start.alias("window_start"),
         (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -418,9 +420,8 @@ def arrival_delay_quantiles(feed: DataFrame, accuracy: int = 10_000) -> DataFram
     messages = feed.dropDuplicates(["feed_seq"]).where(
         F.col("occurred_at").isNotNull() & F.col("locality").isNotNull()
     )
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("occurred_at").cast("timestamp")
-    )) / F.lit(1_000_000.0)
+    # Difference of the two wall-clock times, free of any session time zone.
+    delay = F.expr("timestampdiff(MICROSECOND, occurred_at, received_at)") / F.lit(1_000_000.0)
     return (
         messages.select("locality", delay.alias("delay"))
         .groupBy("locality")

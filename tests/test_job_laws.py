@@ -127,3 +127,16 @@ def test_dashboard_writes_every_table(spark, odd):
     done = {r["name"]: r["rows"] for r in jobs.segmentation_dashboard(spark, odd).collect()}
     assert done["elbow_curve"] == 10 and done["labelled_sample"] == 50
     assert {"locality_report", "vehicle_report", "weather_report", "risk_tiers"} <= set(done)
+
+
+def test_feed_times_do_not_depend_on_the_session_time_zone(spark, odd):
+    from compare import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(jobs.stream_hourly_counts(spark, odd), odd, oracles.statement("stream_hourly_counts"))
+        shifted = sorted(map(tuple, jobs.arrival_delay_quantiles(spark, odd).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == sorted(map(tuple, jobs.arrival_delay_quantiles(spark, odd).collect()))
