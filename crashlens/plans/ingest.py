@@ -246,7 +246,9 @@ def ingest_new_files(src: ExportSource, cutoff, target: str) -> DataFrame:
     data_path = f"{target}/data"
     ledger_path = f"{target}/ledger"
     done = _read_ledger(spark, ledger_path)
-    due = src.files.where(F.col("landed_at") <= F.lit(cutoff)).select("file_id")
+    # The cut-off is a wall-clock time like landed_at: no time zone applies.
+    limit = F.lit(str(cutoff)).cast("timestamp_ntz")
+    due = src.files.where(F.col("landed_at") <= limit).select("file_id")
     if done is not None:
         due = due.join(done, "file_id", "left_anti")
     # The due files are few (one row per landed file), and their ids pick

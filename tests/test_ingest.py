@@ -54,3 +54,17 @@ def test_incremental_ingest_resumes_without_duplicates(spark, odd, scratch):
     assert_same(full, odd, oracles.statement("ingest_export_files"))
     again = I.ingest_new_files(src, times[-1], target)
     assert again.count() == full.count()
+
+
+def test_cutoff_is_a_wall_clock_time(spark, odd, scratch):
+    src = I.ExportSource.in_folder(spark, odd)
+    times = sorted(r["landed_at"] for r in src.files.collect())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        part = I.ingest_new_files(src, times[2], os.path.join(scratch, "incremental"))
+        got = {r["file_id"] for r in part.select("file_id").distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = {r["file_id"] for r in src.files.collect() if r["landed_at"] <= times[2]}
+    assert got == want
