@@ -200,7 +200,21 @@ def file_role_coverage(files: DataFrame, layouts: DataFrame) -> DataFrame:
     ).withColumn(
         "usable_for_clustering", F.col("has_time") & (F.col("quantity_columns") > 0)
     )
-    return files.select("file_id", "file_name").join(cov, "file_id", "left")
+    joined = files.select("file_id", "file_name").join(cov, "file_id", "left")
+    # A file without any line provides no role.
+    no, zero = F.lit(False), F.lit(0)
+    return joined.select(
+        "file_id",
+        "file_name",
+        "separator",
+        "column_count",
+        F.coalesce("type_columns", zero).alias("type_columns"),
+        F.coalesce("quantity_columns", zero).alias("quantity_columns"),
+        F.coalesce("has_time", no).alias("has_time"),
+        F.coalesce("has_locality", no).alias("has_locality"),
+        F.coalesce("has_weather", no).alias("has_weather"),
+        F.coalesce("usable_for_clustering", no).alias("usable_for_clustering"),
+    )
 
 
 def export_profile(

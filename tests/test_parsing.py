@@ -187,3 +187,17 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "locality_report" in names and "stream_hourly_counts" in names and len(names) >= 60
+
+
+def test_file_without_lines_keeps_its_coverage_row(spark):
+    from crashlens.plans.ingest import file_role_coverage
+
+    layouts, _, _ = parse(spark, {1: ["Hora;Cant.", "7:00;1"]})
+    files = spark.createDataFrame(
+        [(1, "a.csv", None), (2, "empty.csv", None)], "file_id bigint, file_name string, landed_at timestamp_ntz"
+    )
+    rows = {r["file_id"]: r for r in file_role_coverage(files, layouts).collect()}
+    assert rows[1]["usable_for_clustering"] is True and rows[1]["quantity_columns"] == 1
+    empty = rows[2]
+    assert (empty["has_time"], empty["has_weather"], empty["type_columns"], empty["usable_for_clustering"]) == (
+        False, False, 0, False)
