@@ -54,7 +54,7 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     ``targets`` has for each dimension a table of its values and their
     ``share``; shares are scaled to one over the values that have tokens, and
     a value without a target gets none.  Null is a value like any other.  If
-    no weights meet all targets, the last round's stand.
+    no weights can meet all targets, rounds end once they bring no change.
     """
     scaled = {}
     for name, target in targets.items():
@@ -64,6 +64,7 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
         total = shares.agg(F.sum("share")).first()[0] or 1.0
         scaled[name] = saved(shares.withColumn("share", F.col("share") / F.lit(float(total))))
     weighted = cells.withColumn("weight", F.col("n_tokens").cast("double"))
+    last = None
     for _ in range(ROUNDS):
         errors = F.lit(0.0)
         for name, target in scaled.items():
@@ -75,10 +76,11 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
             weighted = weighted.withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
             errors = F.greatest(errors, F.when(F.col("weight") > 0, F.abs(F.col(f"by_{name}") - 1)).otherwise(0.0))
         weighted = saved(weighted.withColumn("error", errors).drop(*[f"by_{name}" for name in scaled]))
-        error = weighted.agg(F.max("error")).first()[0]
+        error = weighted.agg(F.max("error")).first()[0] or 0.0
         weighted = weighted.drop("error")
-        if (error or 0.0) <= TOLERANCE:
+        if error <= TOLERANCE or (last is not None and abs(error - last) <= TOLERANCE):
             break
+        last = error
     return weighted
 
 

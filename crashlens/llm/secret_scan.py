@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.rows import let, words_of
+from crashlens.llm.rows import let, saved, words_of
 
 #: Kinds in the order in which spans with equal starts are listed: pattern, part that is measured, least length.
 KINDS = {
@@ -43,7 +43,7 @@ def labelled_samples(docs: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
     addresses join them; long numbers and ruled lines count as ordinary too.
     Random strings are digests, written in three alphabets.
     """
-    picked = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(texts)
+    picked = saved(docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(texts))
     words = F.filter(words_of(F.regexp_replace("text", r"[^A-Za-z0-9\s]", "")), lambda w: F.length(w) > 1)
     joined = lambda w: F.transform(
         F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),

@@ -181,26 +181,23 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket: int = BU
     settled = []
     while True:
         full = saved(rows.groupBy("path", "key").count().where(F.col("count") > bucket).drop("count"))
-        splits = [p for p in {r["path"] for r in full.select("path").distinct().collect()} if rest[p]]
+        paths = [r["path"] for r in full.select("path").distinct().collect()]
+        splits = [p for p in paths if len(rest[p]) > distance]
         if not splits:
             settled.append(rows)
             break
         # The other bits differ in at most ``distance`` places: of distance + 1 blocks of them, one is equal.
+        choices = []
+        for p in splits:
+            for block in (rest[p][i :: distance + 1] for i in range(distance + 1)):
+                choices.append((p, len(rest), int(np.array(sum(1 << b for b in block), np.uint64).view(np.int64))))
+                rest[len(rest)] = [b for b in rest[p] if b not in block]
+        choices = rows.sparkSession.createDataFrame(choices, "path int, next int, block bigint")
         full = full.where(F.col("path").isin(splits))
         settled.append(rows.join(full, ["path", "key"], "left_anti").select("print", "path", "key"))
-        choices = F.lit(None)
-        for p in splits:
-            blocks = [b for b in (rest[p][i :: distance + 1] for i in range(distance + 1)) if b]
-            new = []
-            for block in blocks:
-                path = len(rest)
-                rest[path] = [b for b in rest[p] if b not in block] if len(blocks) == distance + 1 else []
-                new.append(F.struct(F.lit(path).alias("path"), F.xxhash64("key", bits_of(value, block)).alias("key")))
-            if len(blocks) <= distance:
-                new = [F.struct(F.lit(path).alias("path"), F.col("key").alias("key"))]
-            choices = F.when(F.col("path") == p, F.array(*new)).otherwise(choices)
-        crowded = rows.join(full, ["path", "key"], "left_semi")
-        rows = saved(crowded.select("print", F.explode(choices).alias("c")).select("print", "c.*"))
+        crowded = rows.join(full, ["path", "key"], "left_semi").join(F.broadcast(choices), "path")
+        inner = F.xxhash64("key", F.col("print").bitwiseAND(F.col("block")))
+        rows = saved(crowded.select("print", F.col("next").alias("path"), inner.alias("key")))
 
     @F.arrow_udf("array<bigint>")
     def joined(groups: pa.Array) -> pa.Array:
