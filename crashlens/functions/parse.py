@@ -96,12 +96,16 @@ def sum_quantities(quantities: Column) -> Column:
 
 
 def sum_counts(quantities: Column) -> Column:
-    """Sum of to_count over an array of raw quantity fields (0 if empty or null)."""
-    return F.aggregate(
+    """Sum of to_count over an array of raw quantity fields (0 if empty or null).
+
+    A sum beyond the range of a 64-bit number is no real count and gives 0.
+    """
+    total = F.aggregate(
         F.coalesce(quantities, F.array().cast("array<string>")),
         F.lit(0).cast("bigint"),
-        lambda acc, q: acc + to_count(q),
+        lambda acc, q: F.try_add(acc, to_count(q)),
     )
+    return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
 def hour_of(raw: Column) -> Column:

@@ -42,8 +42,8 @@ def strip_cr(col: Column | str) -> Column:
 
 
 def fold_name(col: Column | str) -> Column:
-    """Lower-case a name and drop its accents, for matching header roles."""
-    return F.translate(F.lower(_as_col(col)), ACCENTED, PLAIN)
+    """Lower-case a name and drop its accents, also those written as combining marks, for matching header roles."""
+    return F.translate(F.regexp_replace(F.lower(_as_col(col)), r"\p{M}+", ""), ACCENTED, PLAIN)
 
 
 def fold_label(col: Column | str) -> Column:

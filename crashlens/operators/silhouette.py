@@ -1,13 +1,14 @@
 """Silhouette score of a segmentation without pairing rows.
 
 The exact silhouette needs, for every row, its mean distance to every
-cluster.  Rows first collapse to weighted distinct points.  Each cluster is
-then summarised by a bounded set of weighted representatives: its distinct
-points themselves when they are few enough (the score is then exact), or
-the weighted centroids of grid cells whose size doubles until the bound
-holds.  The bounded table is broadcast and every task scores its share of
-the points against it with NumPy, so no pair of rows is ever materialised
-and the per-task work is proportional to its points.
+cluster.  Rows first collapse to weighted distinct points.  The points of a
+cluster with the same x are cut into ``BINS`` bins with equal numbers of
+distinct points each, and every bin is represented by its weighted mean.
+Where there are no more distinct points than bins, each is its own mean and
+the score is exact; an outlier shares a bin and widens no other.  The means,
+at most ``BINS`` per cluster and x (an hour of day), are broadcast and every
+task scores its points against them with NumPy, so no pair of rows is ever
+materialised.
 """
 
 from __future__ import annotations
@@ -19,39 +20,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of representatives kept over all clusters.
-REPRESENTATIVE_LIMIT = 16_384
+# Bins of distinct points per cluster and x.
+BINS = 64
 
 # Points scored per block against the representatives, to bound memory.
 BLOCK = 2048
 
 
-def representatives(points: DataFrame, limit: int = REPRESENTATIVE_LIMIT) -> tuple[DataFrame, float]:
-    """Weighted representatives (cid, x, y, w) of each cluster and the grid step used.
-
-    ``points`` has columns cid, x, y, w.  Step 0 means the representatives
-    are the distinct points themselves.
-    """
-    reps = points.groupBy("cid", "x", "y").agg(F.sum("w").alias("w"))
-    if reps.count() <= limit:
-        return reps, 0.0
-    span = points.agg(
-        (F.max("x") - F.min("x")).alias("sx"), (F.max("y") - F.min("y")).alias("sy")
-    ).first()
-    step = max(span["sx"] or 0.0, span["sy"] or 0.0, 1e-9) / 256.0
-    while True:
-        cells = points.groupBy(
-            "cid",
-            F.floor(F.col("x") / F.lit(step)).alias("gx"),
-            F.floor(F.col("y") / F.lit(step)).alias("gy"),
-        ).agg(
-            (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("x"),
-            (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("y"),
-            F.sum("w").alias("w"),
-        )
-        if cells.count() <= limit:
-            return cells.select("cid", "gx", "gy", "x", "y", "w"), step
-        step *= 2.0
+def binned(points: DataFrame) -> DataFrame:
+    """Points (cid, x, y, w) with the bin that each falls into among those of its cluster and x."""
+    shares = [i / BINS for i in range(1, BINS + 1)]
+    edges = points.groupBy("cid", "x").agg(F.percentile_approx("y", shares).alias("edges"))
+    place = F.size(F.filter("edges", lambda edge: edge < F.col("y")))
+    return points.join(edges, ["cid", "x"]).select("cid", "x", "y", "w", place.alias("bin"))
 
 
 def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
@@ -67,13 +48,11 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
     clusters = int((sizes > 0).sum())
     if clusters < 2:
         return None, clusters, rows
-    reps, step = representatives(points, REPRESENTATIVE_LIMIT)
-    rep_rows = reps.collect()
-    # With grid cells, a point's own copies sit in its cell's representative
-    # at the cell centroid; remember where, to count them at distance 0.
-    cell_of = (
-        {(int(r["cid"]), int(r["gx"]), int(r["gy"])): i for i, r in enumerate(rep_rows)} if step else {}
-    )
+    points = binned(points)
+    mean = F.sum(F.col("w") * F.col("y")) / F.sum("w")
+    rep_rows = points.groupBy("cid", "x", "bin").agg(mean.alias("y"), F.sum("w").alias("w")).collect()
+    # A point's own copies sit in its bin's mean; remember where, to count them at distance 0.
+    bin_of = {(int(r["cid"]), float(r["x"]), int(r["bin"])): i for i, r in enumerate(rep_rows)}
     rx = np.array([r["x"] for r in rep_rows], dtype=float)
     ry = np.array([r["y"] for r in rep_rows], dtype=float)
     rw = np.array([r["w"] for r in rep_rows], dtype=float)
@@ -81,10 +60,10 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
     onehot = np.zeros((len(rep_rows), len(sizes)))
     onehot[np.arange(len(rep_rows)), rc] = rw
     spark = points.sparkSession
-    shared = spark.sparkContext.broadcast((rx, ry, onehot, sizes, step, cell_of))
+    shared = spark.sparkContext.broadcast((rx, ry, onehot, sizes, bin_of))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bx, by, weights, n, cell, lookup = shared.value
+        bx, by, weights, n, lookup = shared.value
         total_ws = 0.0
         total_w = 0.0
         for pdf in batches:
@@ -97,11 +76,8 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
                 own = part["cid"].to_numpy(dtype=int)
                 w = part["w"].to_numpy(dtype=float)
                 idx = np.arange(len(part))
-                if cell:
-                    gx = np.floor(x[:, 0] / cell).astype(np.int64)
-                    gy = np.floor(y[:, 0] / cell).astype(np.int64)
-                    rep = np.array([lookup[(c, a, b)] for c, a, b in zip(own, gx, gy)])
-                    sums[idx, own] -= w * d[idx, rep]
+                rep = np.array([lookup[key] for key in zip(own.tolist(), x[:, 0].tolist(), part["bin"].tolist())])
+                sums[idx, own] -= w * d[idx, rep]
                 n_own = n[own]
                 with np.errstate(divide="ignore", invalid="ignore"):
                     a = np.where(n_own > 1, sums[idx, own] / (n_own - 1), 0.0)
@@ -115,7 +91,7 @@ def silhouette(points: DataFrame, k: int) -> tuple[float | None, int, int]:
                 total_w += float(w.sum())
         yield pd.DataFrame({"ws": [total_ws], "w": [total_w]})
 
-    partial = points.select("cid", "x", "y", "w").mapInPandas(score, "ws double, w double")
+    partial = points.mapInPandas(score, "ws double, w double")
     agg = partial.agg(F.sum("ws").alias("ws"), F.sum("w").alias("w")).first()
     shared.unpersist()
     value = agg["ws"] / agg["w"] if agg["w"] else None

@@ -298,7 +298,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     ledger = _read_ledger(spark, f"{target}/ledger")
     if ledger is None:
         return spark.createDataFrame([], INGEST_SCHEMA)
-    data = spark.read.parquet(f"{target}/data").drop("part_file")
+    data = spark.read.schema(INGEST_SCHEMA).parquet(f"{target}/data").drop("part_file")
     kept = join_lookup(data, ledger, ["file_id"], salt_cols=["file_id", "line_no"], how="left_semi")
     return kept.select(*X.INGEST_COLUMNS)
 

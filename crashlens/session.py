@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "crashlens"
 
+# Version of the tables kept between applications; raise it when their content
+# or columns change, so that tables of older code are left alone.
+LAYOUT = "v2"
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -43,17 +47,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def storage_root(spark: SparkSession) -> str:
+    """The folder for tables that later applications find again.
+
+    That is ``spark.checkpoint.dir`` as configured; Spark's own checkpoints lie
+    in a folder below it that each application makes anew.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Folder of a named table the jobs maintain below the checkpoint root.
 
     ``source`` (an input folder) keys the table to its input, so jobs over
     different inputs never overwrite each other's tables.
     """
-    root = checkpoint_root(spark)
+    root = f"{storage_root(spark)}/{APP_FOLDER}/{LAYOUT}"
     if source is None:
-        return f"{root}/{APP_FOLDER}/{name}"
+        return f"{root}/{name}"
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{root}/{APP_FOLDER}/{key}/{name}"
+    return f"{root}/{key}/{name}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -78,25 +78,14 @@ def party_decimal_total(parties: Column) -> Column:
     )
 
 
-def current_versions(messages: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def current_versions(messages: DataFrame) -> DataFrame:
     """The current message of every incident and its number of distinct messages.
 
-    Works on a batch or a streaming DataFrame of feed messages.  Without a
-    horizon, redeliveries are recognised however late they come, and the
-    streaming state keeps every feed_seq seen.  With a horizon such as
-    ``"7 days"``, the state keeps feed_seq values only while their arrival
-    time is within the horizon of the latest arrival; a copy arriving later
-    is dropped as late, and so is a message first delivered that late.
+    Works on a batch or a streaming DataFrame of feed messages.  Redeliveries
+    are recognised however late they come, so the streaming state keeps every
+    feed_seq seen.
     """
-    if dedup_horizon is None:
-        distinct = messages.dropDuplicates(["feed_seq"])
-    else:
-        distinct = (
-            messages.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["feed_seq"])
-            .drop("_arrival")
-        )
+    distinct = messages.dropDuplicates(["feed_seq"])
     cols = [c for c in FEED_COLUMNS if c != "incident_code"]
     agg = distinct.groupBy("incident_code").agg(
         F.max_by(F.struct(*cols), F.struct("received_at", "feed_seq")).alias("cur"),
@@ -207,7 +196,6 @@ class FeedJob:
     reports: tuple[str, ...] = tuple(REPORTS)
     max_files_per_trigger: int | None = None
     scorer: Callable[[DataFrame], DataFrame] | None = None
-    dedup_horizon: str | None = None
 
     @property
     def changes_path(self) -> str:
@@ -233,7 +221,7 @@ class FeedJob:
     def run(self) -> None:
         """Process every message available now, then stop; resumes from the checkpoint."""
         query = (
-            current_versions(self.stream(), self.dedup_horizon)
+            current_versions(self.stream())
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .foreachBatch(self._merge_batch)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -68,3 +70,39 @@ def test_cutoff_is_a_wall_clock_time(spark, odd, scratch):
         spark.conf.set("spark.sql.session.timeZone", before)
     want = {r["file_id"] for r in src.files.collect() if r["landed_at"] <= times[2]}
     assert got == want
+
+
+def test_files_with_headers_only_come_first(spark, odd, scratch):
+    src = I.ExportSource.in_folder(spark, odd)
+    times = sorted(r["landed_at"] for r in src.files.collect())
+    first = src.files.where(F.col("landed_at") == times[0]).select("file_id")
+    rest = src.lines.join(first, "file_id", "left_anti")
+    src.lines = src.lines.join(first, "file_id", "left_semi").where("line_no = 1").unionByName(rest)
+    target = os.path.join(scratch, "incremental")
+    assert I.ingest_new_files(src, times[0], target).count() == 0
+    assert I.ingest_new_files(src, times[1], target).count() > 0
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from crashlens import jobs
+root, data = sys.argv[1:]
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", root)
+spark = spark.config("spark.sql.shuffle.partitions", "2").getOrCreate()
+last = spark.read.parquet(data + "/export_files.parquet").selectExpr("max(landed_at)").first()[0]
+print("ROWS", jobs.ingest_new_files(spark, data, last).count())
+"""
+
+
+def test_a_later_application_ingests_only_new_files(spark, odd, scratch):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    found = []
+    for _ in range(2):
+        run = subprocess.run([sys.executable, "-c", APPLICATION, scratch, odd], env=env, capture_output=True, text=True, check=True)
+        found.append(run.stdout.split("ROWS")[1])
+    assert found[0] == found[1]
+    ledgers = [d for d, _, _ in os.walk(scratch) if os.path.basename(d) == "ledger"]
+    assert len(ledgers) == 1
+    assert spark.read.parquet(ledgers[0]).count() == spark.read.parquet(f"{odd}/export_files.parquet").count()

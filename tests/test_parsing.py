@@ -201,3 +201,17 @@ def test_file_without_lines_keeps_its_coverage_row(spark):
     empty = rows[2]
     assert (empty["has_time"], empty["has_weather"], empty["type_columns"], empty["usable_for_clustering"]) == (
         False, False, 0, False)
+
+
+def test_header_accents_written_as_combining_marks_are_ignored(spark):
+    from crashlens.functions.text import fold_name
+
+    names = spark.createDataFrame([("Condici\u00f3n",), ("Condicio\u0301n",)], "name string")
+    assert {r[0] for r in names.select(fold_name("name")).collect()} == {"condicion"}
+
+
+def test_counts_beyond_64_bits_do_not_stop_a_job(spark):
+    from crashlens.functions.parse import sum_counts
+
+    row = spark.createDataFrame([(["9e18", "9e18"],), (["2", "3"],)], "q array<string>")
+    assert [r[0] for r in row.select(sum_counts(F.col("q"))).collect()] == [0, 5]

@@ -87,11 +87,3 @@ def test_replayed_batch_is_not_counted_twice(spark, odd, scratch, feed_parts):
             os.remove(os.path.join(commits, name))
     FeedJob(spark, landing, target, max_files_per_trigger=2).run()
     check(job, odd)
-
-
-def test_bounded_dedup_state_gives_the_same_result(spark, odd, scratch, feed_parts):
-    landing, paths = feed_parts
-    land(paths, landing)
-    job = FeedJob(spark, landing, os.path.join(scratch, "feed"), max_files_per_trigger=3, dedup_horizon="3650 days")
-    job.run()
-    check(job, odd)
