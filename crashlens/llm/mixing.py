@@ -31,7 +31,8 @@ BUDGET = 0.5
 #: Without given targets, a value's share is its present share to this power, scaled to one.
 FLATTEN = 0.7
 
-ROUNDS = 50
+#: Raking ends after so many rounds, or once no sum is off its target by more than this part of it.
+ROUNDS = 12
 TOLERANCE = 1e-3
 
 
@@ -54,34 +55,31 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     ``targets`` has for each dimension a table of its values and their
     ``share``; shares are scaled to one over the values that have tokens, and
     a value without a target gets none.  Null is a value like any other.  If
-    no weights can meet all targets, rounds end once they bring no change.
+    no weights can meet all targets, the weights of the last round stand.
     """
-    scaled = {}
+    weighted = cells.withColumn("weight", F.col("n_tokens").cast("double"))
     for name, target in targets.items():
         there = cells.where("n_tokens > 0").select(F.col(name).alias("value")).distinct()
-        shares = target.select(F.col(name).alias("value"), "share")
-        shares = there.join(shares, there["value"].eqNullSafe(shares["value"])).select(there["value"], "share")
+        shares = target.select(F.col(name).alias("wanted"), F.col("share").cast("double"))
+        shares = saved(there.join(shares, F.col("value").eqNullSafe(F.col("wanted"))).select("value", "share"))
         total = shares.agg(F.sum("share")).first()[0] or 1.0
-        scaled[name] = saved(shares.withColumn("share", F.col("share") / F.lit(float(total))))
-    weighted = cells.withColumn("weight", F.col("n_tokens").cast("double"))
-    last = None
+        weighted = weighted.join(shares, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
+        weighted = weighted.withColumn(f"share_{name}", F.coalesce("share", F.lit(0.0)) / F.lit(total)).drop("share")
+    weighted, last = saved(weighted.withColumn("error", F.lit(0.0))), None
     for _ in range(ROUNDS):
-        errors = F.lit(0.0)
-        for name, target in scaled.items():
+        for name in targets:
             sums = weighted.groupBy(F.col(name).alias("value")).agg(F.sum("weight").alias("sum"))
-            factors = sums.join(target.withColumnRenamed("value", "wanted"), F.col("value").eqNullSafe(F.col("wanted")), "left")
-            factor = F.when(F.col("sum") > 0, F.coalesce("share", F.lit(0.0)) / F.col("sum")).otherwise(0.0)
-            factors = factors.select("value", factor.alias(f"by_{name}"))
-            weighted = weighted.join(factors, F.col(name).eqNullSafe(F.col("value"))).drop("value")
-            weighted = weighted.withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
-            errors = F.greatest(errors, F.when(F.col("weight") > 0, F.abs(F.col(f"by_{name}") - 1)).otherwise(0.0))
-        weighted = saved(weighted.withColumn("error", errors).drop(*[f"by_{name}" for name in scaled]))
+            factor = F.when(F.col("sum") > 0, F.col(f"share_{name}") / F.col("sum")).otherwise(0.0)
+            off = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
+            joined = weighted.join(sums, F.col(name).eqNullSafe(F.col("value")))
+            joined = joined.withColumns({"weight": F.col("weight") * factor, "error": F.greatest("error", off)})
+            weighted = saved(joined.drop("value", "sum"))
         error = weighted.agg(F.max("error")).first()[0] or 0.0
-        weighted = weighted.drop("error")
+        weighted = weighted.withColumn("error", F.lit(0.0))
         if error <= TOLERANCE or (last is not None and abs(error - last) <= TOLERANCE):
             break
         last = error
-    return weighted
+    return weighted.drop("error", *[f"share_{name}" for name in targets])
 
 
 def sampling_rates(cells: DataFrame, budget: float = BUDGET) -> DataFrame:

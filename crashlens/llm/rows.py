@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.session import checkpoint_root
+from crashlens.session import run_dir
 
 #: The white space that separates words everywhere in this package.
 SPACES = " \t\n\x0b\x0c\r"
@@ -23,17 +23,20 @@ BROADCAST_KEYS = 4_000_000
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read from there from now on."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The rows written as a table of this run in the shared checkpoint folder, and read from there from now on.
+
+    A checkpoint would keep the size estimate of the plan behind it; over the
+    joins of many rounds that grows until planning does not end.
+    """
+    df.write.parquet(path := run_dir(df.sparkSession, "step"))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add an identity for every row, the same in every later reading of the table.
 
-    Rows that come straight from files are known by file and position.  Other
-    tables are written to the checkpoint folder first and numbered there, since
-    a number given on the fly may change when a lost task is computed again.
+    Rows are known by their file and their position in it.  Tables that do not
+    come straight from files are written to the checkpoint folder first.
     """
     try:
         place = docs.metadataColumn("_metadata")
@@ -41,7 +44,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
         keyed.schema
         return keyed
     except AnalysisException:
-        return saved(docs).withColumns({KEY[0]: F.lit(0).cast("bigint"), KEY[1]: F.monotonically_increasing_id()})
+        return with_row_key(saved(docs))
 
 
 def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
