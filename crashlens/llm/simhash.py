@@ -206,8 +206,9 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket: int = BU
     links = []
     for part in settled:
         groups = part.groupBy("path", "key").agg(F.collect_list("print").alias("members")).where(F.size("members") > 1)
-        pairs = groups.select(F.explode(F.arrays_zip(F.col("members").alias("a"), joined(F.col("members")).alias("b"))).alias("p"))
-        links.append(pairs.where("p.a != p.b").select("p.*"))
+        pairs = F.arrays_zip(F.col("members").alias("a"), F.col("firsts").alias("b"))
+        linked = F.filter(pairs, lambda p: p["a"] != p["b"])
+        links.append(groups.withColumn("firsts", joined(F.col("members"))).select(F.inline(linked)))
     return reduce(DataFrame.union, links)
 
 
