@@ -133,9 +133,11 @@ def cleaned_documents(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
 
     ``n_chars``, where there is such a column, is the length of the cleaned text.
     """
-    name = "verdict__"
-    passed = docs.withColumn(name, judge(F.col("text"), max_lost)).where(F.col(name)["kept"])
-    new = {"text": F.col(name)["clean_text"]}
+    # Exploding a list of one or no verdict judges every text once; a filter on the verdict would judge it again.
+    verdict = F.filter(F.array(judge(F.col("text"), max_lost)), lambda v: v["kept"])
+    passed = docs.select("*", F.explode(verdict).alias("verdict__"))
+    clean = F.col("verdict__")["clean_text"]
+    new = {"text": clean}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length(F.col(name)["clean_text"]).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.length(clean).cast(docs.schema["n_chars"].dataType)
     return passed.withColumns(new).select(*[F.col(f"`{c}`") for c in docs.columns])
