@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.rows import KEY, SPACES, saved, with_row_key, without_rows
+from crashlens.llm.rows import KEY, SPACES, join_groups, saved, with_row_key, without_rows
 
 CHUNK = 1 << 16
 
@@ -92,16 +92,18 @@ def duplicate_report(docs: DataFrame, primes: tuple[int, ...] = PRIMES) -> DataF
 
     def groups(*by: str) -> DataFrame:
         sizes = F.count(F.lit(1)).alias("group_size")
-        return prints.groupBy(*by).agg(sizes, F.min(order).alias("first"), F.min("chunks").alias("low"), F.max("chunks").alias("high"))
+        chunks = [F.min("chunks").alias("low"), F.max("chunks").alias("high")]
+        found = prints.groupBy(*by).agg(sizes, F.min(order).alias("first"), *chunks)
+        return saved(found.withColumn("mixed", F.col("low") != F.col("high")).drop("low", "high"))
 
     by = ["fingerprint"]
     found = groups(*by)
-    if not found.where(F.col("low") != F.col("high")).isEmpty():
+    if not found.where("mixed").isEmpty():
         # Different texts share a fingerprint: from here on the chunks tell them apart.
         by = ["fingerprint", "chunks"]
         found = groups(*by)
     first = F.col("first")
-    return prints.join(found.drop("low", "high"), by).select(
+    return join_groups(prints, found.drop("mixed"), by, "group_size").select(
         *KEY,
         "doc_id",
         first["doc_id"].alias("keep_id"),

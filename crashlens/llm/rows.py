@@ -21,6 +21,9 @@ KEY = ("row_file__", "row_index__")
 #: A decision table of at most this many rows (two longs each, 64 MB) is broadcast.
 BROADCAST_KEYS = 4_000_000
 
+#: A group is large if it holds over one in so many rows, so there are never more large groups than this.
+LARGE_GROUPS = 10_000
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows written as a table of this run in the shared checkpoint folder, and read from there from now on.
@@ -58,6 +61,19 @@ def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     return keyed.join(dropped, list(KEY), "left_anti").drop(*KEY)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, by: list[str], size: str) -> DataFrame:
+    """Every row with the facts of its group; ``size`` names the column of ``groups`` that counts its rows.
+
+    The facts of large groups are broadcast, so their rows stay where they
+    are; only the rows of other groups are shuffled to meet theirs.  Both
+    tables are read more than once, and no column of ``by`` may be null.
+    """
+    large = F.col(size) * LARGE_GROUPS > F.lit(rows.count())
+    crowded = F.broadcast(groups.where(large))
+    others = rows.join(F.broadcast(groups.where(large).select(*by)), by, "left_anti")
+    return rows.join(crowded, by).unionByName(others.join(groups.where(~large), by))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), body).getItem(0)

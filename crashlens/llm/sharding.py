@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.rows import KEY, numbered, saved, with_row_key
+from crashlens.llm.rows import KEY, join_groups, numbered, saved, with_row_key
 from crashlens.operators.relational import unit_uniform
 
 ROUNDS = 10
@@ -78,8 +78,9 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     room = [total // shards + (s < total % shards) for s in range(shards)]
     block = F.pmod(F.xxhash64(*KEY), F.lit(total // BLOCK_ROWS + 1))
 
-    groups = rows.groupBy("digest").agg((F.count(F.lit(1)) > 1).alias("linked"))
-    rows = saved(rows.join(groups, "digest").withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int")))
+    groups = saved(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")))
+    rows = join_groups(rows, groups, ["digest"], "copies").withColumn("linked", F.col("copies") > 1).drop("copies")
+    rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int")))
     linked = propagate(rows.where("linked").select(*KEY, "digest", "shard"), room)
     placed = saved(numbered(linked, ["shard"], block, [F.col(k) for k in KEY], "slot").drop("digest"))
 

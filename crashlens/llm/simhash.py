@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import components
-from crashlens.llm.rows import KEY, saved, with_row_key, without_rows
+from crashlens.llm.rows import KEY, join_groups, saved, with_row_key, without_rows
 
 BITS = 64
 PARTS = 4
@@ -223,13 +223,13 @@ def near_duplicate_report(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     """
     prints = saved(fingerprints(with_row_key(docs), shingle_words))
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), *KEY)
-    classes = saved(prints.groupBy("print").agg(F.min(order).alias("first")))
+    classes = saved(prints.groupBy("print").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("size")))
     roots = components(near_links(classes.select("print"), distance)).withColumnRenamed("node", "print")
     rooted = classes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = rooted.select("print", "root").join(firsts, "root").select("print", "first")
+    groups = saved(rooted.select("print", "size", "root").join(firsts, "root").select("print", "size", "first"))
     first = F.col("first")
-    return prints.join(groups, "print").select(
+    return join_groups(prints, groups, ["print"], "size").select(
         *KEY,
         "doc_id",
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),

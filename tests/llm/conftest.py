@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-PROSE = " ".join(f"The {w} keeper wrote down what number {i} saw, and went on." for i, w in enumerate(["old", "new", "tall", "calm"] * 5))
+PROSE = " ".join(f"Keeper {i} saw ship {7 * i} pass, wrote {i + 90} lines and slept." for i in range(20))
 
 #: doc_id, text, lang, source, n_chars, and columns whose names the operations use themselves.  Invented for the tests.
 ODD_ROWS = [
     (1, PROSE, "en", "a", 1, "x", 0),
     (2, PROSE + " ", "en", "a", 1, "x", 0),
     (2, PROSE + " ", "en", "a", 1, "x", 0),
-    (3, PROSE.replace("went", "moved", 1), "en", None, 1, None, 0),
+    (3, PROSE.replace("slept", "stood", 1), "en", None, 1, None, 0),
     (None, PROSE, None, "a", None, "x", None),
     (4, None, "de", "b", 0, "x", 0),
     (5, "", "de", "b", 0, "x", 0),

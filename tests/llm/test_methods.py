@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crashlens.llm import chat_format, exact_dedup, line_rules, mixing, secret_scan, sharding, simhash
 from crashlens.llm.byte_pairs import SPLIT_PATTERN, MergeTable
 from crashlens.llm.components import components
-from crashlens.llm.rows import with_row_key
+from crashlens.llm.rows import LARGE_GROUPS, join_groups, with_row_key
 from crashlens.llm.word_counts import WordMerges
 
 
@@ -180,3 +180,13 @@ def test_templates_that_rewrite_history_are_found():
 def test_rows_keep_their_key_when_read_again(odd_docs):
     keys = lambda d: sorted(map(tuple, with_row_key(d).select("row_file__", "row_index__").collect()))
     assert keys(odd_docs) == keys(odd_docs.select("doc_id")) and len(set(keys(odd_docs))) == 11
+
+
+def test_rows_of_large_and_small_groups_meet_their_facts(spark):
+    # Large groups hold over one in LARGE_GROUPS rows: here 0, but not the pairs.
+    n = 2 * LARGE_GROUPS + 1000
+    rows = spark.range(n).select("id", F.greatest(F.lit(0), F.floor((F.col("id") - 900) / 2)).alias("key"))
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
+    found = join_groups(rows, groups, ["key"], "size")
+    assert found.count() == n and found.where("size = 902").count() == 902
+    assert found.where("key > 0 and (size != 2 or id - first not in (0, 1))").isEmpty()
