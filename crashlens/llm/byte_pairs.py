@@ -12,6 +12,7 @@ import base64
 import heapq
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -158,10 +159,28 @@ class MergeTable:
             ids = np.concatenate([np.asarray(x, np.int64) for x in all_ids])
         return ids, counts
 
+    def pre_tokens(self, units: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct pre-tokens of all units, the one at each place, and how many each unit has."""
+        # Words behind a space split the same way end to end as alone, and in one call.
+        inner = np.fromiter((u[0] == " " and not u[-1].isspace() for u in units), bool, len(units))
+        order = np.argsort(~inner, kind="stable")
+        joined = "".join(compress(units, inner))
+        parts = self.split(joined)
+        for i in order[np.count_nonzero(inner) :].tolist():
+            parts += self.split(units[i])
+        known = numbering()
+        flat = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        begun = np.searchsorted(np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))), np.cumsum(lengths[order])) + 1
+        sizes = np.empty(len(units), np.int64)
+        sizes[order] = np.diff(begun, prepend=0)
+        starts = np.empty(len(units), np.int64)
+        starts[order] = begun - sizes[order]
+        return list(known), gather(flat, starts, sizes, np.arange(len(units))), sizes
+
     def encode(self, texts: pa.Array) -> pa.Array:
         units, places, ends = unit_index(texts)
-        known = numbering()
-        parts = [[known[p] for p in self.split(u)] for u in units]
+        known, flat, sizes = self.pre_tokens(units)
         words = [p.encode() for p in known]
         # A pre-token that is a token itself needs no merging.
         whole = np.array([self.ids.get(w, -1) for w in words], np.int64)
@@ -171,8 +190,6 @@ class MergeTable:
         counts = np.where(whole >= 0, 1, counts)
         ids = np.concatenate([ids, whole])
         # From pre-tokens to units, then from units to texts.
-        sizes = np.array([len(p) for p in parts], np.int64)
-        flat = np.fromiter((i for p in parts for i in p), np.int64, int(sizes.sum()))
         lengths = np.diff(np.append(0, totals(counts, flat, np.cumsum(sizes)))) if len(units) else sizes
         ids = gather(ids, starts, counts, flat).astype(np.int32)
         offsets = np.append(0, totals(lengths, places, ends)).astype(np.int32)
