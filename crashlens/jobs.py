@@ -25,7 +25,7 @@ from crashlens.plans import requests as Q
 from crashlens.plans.segmentation import Segmentation
 from crashlens.plans.segmentation import relative_inertia as _relative_inertia
 from crashlens.plans.segmentation import suggest_k as _suggest_k
-from crashlens.session import input_fingerprint, run_dir, table_dir
+from crashlens.session import run_dir, table_dir
 
 log = logging.getLogger("crashlens")
 
@@ -371,27 +371,16 @@ def _feed_path(data_dir: str) -> str:
     return f"{data_dir}/incident_feed.parquet"
 
 
-def _feed_job(spark: SparkSession, data_dir: str, scorer_source=None) -> "FeedJob":
-    """The feed job for this version of the feed, run up to every message available.
+def _feed_job(spark: SparkSession, data_dir: str) -> "FeedJob":
+    """The feed job, run up to every message available.
 
-    The job keeps all live reports in a target named after the feed's
-    fingerprint: the first job of an application processes the feed, and
-    later jobs restart from its checkpoint, find nothing new and read the
-    results.  Scored incidents depend on the export model as well, so they
-    get a target keyed by both inputs.
+    Each feed has one target: a later run, also in another application, goes
+    on from its checkpoint and processes only what has landed since.
     """
-    from crashlens.streaming.feed import FeedJob
+    from crashlens.streaming.feed import FeedJob, job_folder
 
     feed = _feed_path(data_dir)
-    version = input_fingerprint(spark, [feed])
-    if scorer_source is None:
-        target = table_dir(spark, f"feed-{version}", data_dir)
-        scorer = None
-    else:
-        seg, fit, key = scorer_source
-        target = table_dir(spark, f"feed-scored-{version}-{key}", data_dir)
-        scorer = seg.scorer(fit)
-    job = FeedJob(spark, feed, target, scorer=scorer)
+    job = FeedJob(spark, feed, job_folder(spark, feed, table_dir(spark, "feed", data_dir)))
     job.run()
     return job
 
@@ -424,10 +413,11 @@ def monthly_locality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean current feed incidents with hour and decimal total of parties."""
+    """Write and return the clean current feed incidents with hour and decimal total of parties."""
     from crashlens.streaming.feed import clean_feed_incidents
 
-    return clean_feed_incidents(_feed_job(spark, data_dir).current())
+    clean = clean_feed_incidents(_feed_job(spark, data_dir).current())
+    return I.write_table(clean, table_dir(spark, "clean_feed_incidents", data_dir))
 
 
 def stream_locality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,10 +442,32 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Feed incidents scored against the segmentation fitted on the export data."""
-    src = _source(spark, data_dir)
+    from crashlens.streaming.feed import clean_feed_incidents
+
     seg = _segmentation(spark, data_dir)
-    fit = seg.fit(k)
-    return _feed_job(spark, data_dir, scorer_source=(seg, fit, f"{src.fingerprint}-k{k}")).scored()
+    return seg.scorer(seg.fit(k))(clean_feed_incidents(_feed_job(spark, data_dir).current()))
+
+
+def compact_feed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the feed job's batches into one snapshot and return its entries."""
+    job = _feed_job(spark, data_dir)
+    job.compact()
+    return job.entries()
+
+
+def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of each feed incident with its period of validity."""
+    from crashlens.streaming.feed import incident_history as history
+    from crashlens.streaming.feed import read_feed
+
+    return I.write_table(history(read_feed(spark, _feed_path(data_dir))), table_dir(spark, "incident_history", data_dir))
+
+
+def surge_alerts(spark: SparkSession, data_dir: str, minimum: int = 2, factor: float = 3.0) -> DataFrame:
+    """Hours with far more incidents in a locality than it usually has at that time of day."""
+    from crashlens.streaming.feed import surge_alerts as alerts
+
+    return alerts(_feed_job(spark, data_dir).report("hourly"), minimum, factor)
 
 
 # -- dashboard, publishing and serving -------------------------------------------
@@ -534,26 +546,38 @@ def segmentation_dashboard(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
 
 def dashboard_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve every dashboard request: one segmentation per distinct resolved k.
+    """Serve every dashboard request: one published dashboard per distinct resolved k.
 
-    All needed fits and the elbow curve run in one batched k-means loop;
-    each request is then linked to its k's model summary and the suggested
-    k.  The per-k table has at most ten rows, a bounded broadcast.
+    All needed fits and the elbow curve run in one batched k-means loop.  The
+    tables that do not depend on k are published once.  Each request is linked
+    to the folders of its dashboard; there are at most ten, a bounded broadcast.
     """
     resolved = Q.resolve_request_k(_requests(spark, data_dir))
     ks = sorted(r["k"] for r in resolved.select("k").distinct().collect())
     seg = _segmentation(spark, data_dir)
-    curve = seg.elbow(also_fit=ks)
-    suggested = _suggest_k(spark.createDataFrame(curve, "k int, inertia double")).first()
-    per_k = [
-        (k, float(seg.fit(k).inertia), int(seg.fit(k).iterations), len(seg.fit(k).centres))
-        for k in ks
-    ]
-    models = spark.createDataFrame(per_k, "k int, inertia double, iterations int, clusters int")
+    suggested = _suggest_k(spark.createDataFrame(seg.elbow(also_fit=ks), "k int, inertia double")).first()
+    folder = run_dir(spark, "dashboards")
+    reports = dict(zip(("locality_report", "vehicle_report", "weather_report"), _three_reports(spark, data_dir)))
+    common = {"clean_preview", "elbow_curve", "suggest_k", *reports}
+    served = []
+    for k in ks:
+        tables = seg.dashboard(k, reports)
+        if not served:
+            publish({n: t for n, t in tables.items() if n in common}, f"{folder}/common")
+        publish({n: t for n, t in tables.items() if n not in common}, f"{folder}/k{k}")
+        fit = seg.fit(k)
+        served.append((k, float(fit.inertia), int(fit.iterations), len(fit.centres), f"{folder}/k{k}", f"{folder}/common"))
+    seg.release()
+    models = spark.createDataFrame(
+        served, "k int, inertia double, iterations int, clusters int, location string, common_location string"
+    )
     return (
         resolved.join(F.broadcast(models), "k", "left")
         .withColumn("suggested_k", F.lit(suggested["suggested_k"]).cast("int"))
-        .select("request_id", "k_param", "k", "defaulted", "clusters", "inertia", "iterations", "suggested_k")
+        .select(
+            "request_id", "k_param", "k", "defaulted", "clusters", "inertia", "iterations", "suggested_k",
+            "location", "common_location",
+        )
     )
 
 

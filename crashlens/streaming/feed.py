@@ -21,18 +21,22 @@ partitions, and previous versions are read from earlier batches only, so a
 restart from the checkpoint neither loses nor double-counts a message.
 Nothing is held per group in memory beyond the aggregation state, and no
 report needs a full recomputation per batch.
+
+``compact`` folds all finished batches into one snapshot of the current
+incidents and reports.  Reads then need the snapshot and the batches after it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.parse import to_count, to_quantity
-from crashlens.functions.text import strip_space
+from crashlens.functions.text import fold_label, strip_space
 
 FEED_SCHEMA = (
     "feed_seq bigint, incident_code string, occurred_at timestamp_ntz, "
@@ -186,8 +190,7 @@ class FeedJob:
     """Maintains current incidents and live reports from the feed, in ``target``.
 
     ``source`` is a folder (or file) of feed messages in Parquet; new files
-    landing there are picked up by the next run.  ``scorer`` optionally maps
-    clean incidents to scored rows kept in their own changelog.
+    landing there are picked up by the next run.
     """
 
     spark: SparkSession
@@ -195,7 +198,6 @@ class FeedJob:
     target: str
     reports: tuple[str, ...] = tuple(REPORTS)
     max_files_per_trigger: int | None = None
-    scorer: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def changes_path(self) -> str:
@@ -204,10 +206,6 @@ class FeedJob:
     def report_path(self, name: str) -> str:
         return f"{self.target}/reports/{name}"
 
-    @property
-    def scored_path(self) -> str:
-        return f"{self.target}/scored"
-
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(FEED_SCHEMA)
         if self.max_files_per_trigger:
@@ -232,15 +230,16 @@ class FeedJob:
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        folded, _ = self._snapshot()
+        if batch_id <= folded:
+            return  # A replay of a batch whose rows the snapshot already holds.
         # Store the changed incidents first and continue from the stored
         # copy: the stateful batch is computed once, and a replay of this
         # batch id rewrites the same partition.
         self._write_partition(batch.select(*CURRENT_COLUMNS), self.changes_path, batch_id)
-        history = spark.read.parquet(self.changes_path)
-        changed = (
-            history.where(F.col("batch_id") == F.lit(batch_id)).select(*CURRENT_COLUMNS).persist()
-        )
-        previous = self._previous_versions(history, changed, batch_id)
+        stored = spark.read.parquet(self.changes_path)
+        changed = stored.where(F.col("batch_id") == F.lit(batch_id)).select(*CURRENT_COLUMNS).persist()
+        previous = self._previous_versions(self._history("incidents"), changed, batch_id)
         try:
             for name in self.reports:
                 spec = REPORTS[name]
@@ -255,15 +254,6 @@ class FeedJob:
                     *[F.sum(c).cast("bigint").alias(c) for c in value_cols]
                 )
                 self._write_partition(deltas, self.report_path(name), batch_id)
-            if self.scorer is not None:
-                scored = self.scorer(clean_feed_incidents(changed))
-                gone = changed.select("incident_code").join(
-                    scored.select("incident_code"), "incident_code", "left_anti"
-                )
-                rows = scored.withColumn("live", F.lit(True)).unionByName(
-                    gone.withColumn("live", F.lit(False)), allowMissingColumns=True
-                )
-                self._write_partition(rows, self.scored_path, batch_id)
         finally:
             changed.unpersist()
             if previous is not None:
@@ -293,11 +283,51 @@ class FeedJob:
         touched = earlier.join(changed.select("incident_code"), "incident_code", "left_semi")
         return latest(touched, "incident_code").select(*CURRENT_COLUMNS).persist()
 
+    # -- compaction ------------------------------------------------------------
+
+    def _snapshot(self) -> tuple[int, str | None]:
+        """The last batch that the newest snapshot holds, and its folder; (-1, None) without one.
+
+        The incidents are written last, so their success marker commits the whole snapshot.
+        """
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.target}/snapshots/*/incidents/_SUCCESS")
+        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [st.getPath().getParent().getParent() for st in fs.globStatus(marks) or []]
+        found = [(int(f.getName().split("-")[0]), f.toString()) for f in folders]
+        return max(found, default=(-1, None))
+
+    def _history(self, table: str) -> DataFrame | None:
+        """The rows of a changelog: the snapshot's, then those of the batches after it."""
+        folded, folder = self._snapshot()
+        batches = _read_or_none(self.spark, f"{self.target}/{table}")
+        if folder is None or batches is None:
+            return batches
+        snapshot = self.spark.read.parquet(f"{folder}/{table}").withColumn("batch_id", F.lit(folded))
+        return snapshot.unionByName(batches.where(F.col("batch_id") > folded))
+
+    def compact(self) -> None:
+        """Fold all batches into a new snapshot; does nothing if there are none after the last one.
+
+        Call it while the job is not running.  A snapshot counts only once it is
+        complete, so a stop midway leaves the last one and its batches in use.
+        Folded batches are no longer read; removing them is left to the storage.
+        """
+        folded, _ = self._snapshot()
+        batches = _read_or_none(self.spark, self.changes_path)
+        last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
+        if last is None or last <= folded:
+            return
+        folder = f"{self.target}/snapshots/{last}-{uuid.uuid4().hex[:12]}"
+        for name in self.reports:
+            self.report(name).write.parquet(f"{folder}/reports/{name}")
+        self.current().write.parquet(f"{folder}/incidents")
+
     # -- reading the results -------------------------------------------------
 
     def current(self) -> DataFrame:
         """The current version of every incident."""
-        history = _read_or_none(self.spark, self.changes_path)
+        history = self._history("incidents")
         if history is None:
             return self.spark.createDataFrame([], CURRENT_SCHEMA)
         return latest(history, "incident_code").select(*CURRENT_COLUMNS)
@@ -306,17 +336,53 @@ class FeedJob:
         """A live report: the sum of its deltas, groups with no incidents left out."""
         spec = REPORTS[name]
         value_cols = (spec.count, *spec.measures)
-        deltas = _read_or_none(self.spark, self.report_path(name))
+        deltas = self._history(f"reports/{name}")
         if deltas is None:
             return report_from_incidents(self.spark.createDataFrame([], CURRENT_SCHEMA), name)
         summed = deltas.groupBy(*spec.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in value_cols])
         return summed.where(F.col(spec.count) > 0)
 
-    def scored(self) -> DataFrame:
-        rows = _read_or_none(self.spark, self.scored_path)
-        if rows is None:
-            raise RuntimeError("the job keeps no scored incidents")
-        return latest(rows, "incident_code").where(F.col("live")).drop("live", "batch_id")
+    def entries(self) -> DataFrame:
+        """The current incidents and the locality, vehicle and weather reports as one table of entries."""
+        none = F.lit(None).cast("bigint")
+
+        def section(df: DataFrame, name: str, entry: str, **columns: str) -> DataFrame:
+            values = ("feed_seq", "versions", "incident_count", "amount")
+            picked = [(F.col(columns[v]) if v in columns else none).alias(v) for v in values]
+            return df.select(F.lit(name).alias("section"), F.col(entry).alias("entry"), *picked)
+
+        locality, vehicle, weather = map(self.report, ("locality", "vehicle", "weather"))
+        return (
+            section(self.current(), "incident", "incident_code", feed_seq="feed_seq", versions="versions")
+            .union(section(locality, "locality", "locality", incident_count="incident_count", amount="total_involved"))
+            .union(section(vehicle, "vehicle", "vehicle_type", amount="unit_count"))
+            .union(section(weather, "weather", "weather", incident_count="incident_count"))
+        )
+
+
+def job_folder(spark: SparkSession, source: str, root: str) -> str:
+    """The folder below ``root`` for the job over the feed ``source``.
+
+    It stays the same while files land, so the job goes on from its checkpoint.
+    Only if a file seen before has been rewritten does the job start afresh.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    files = files.select("path", "modificationTime", "length")
+    seen, turn = _read_or_none(spark, f"{root}/files"), 0
+    if seen is not None:
+        turn = seen.agg(F.max("turn")).first()[0]
+        seen = seen.where(F.col("turn") == turn).select("path", F.struct("modificationTime", "length").alias("was"))
+        known = files.join(seen, "path", "left")
+        state = F.struct("modificationTime", "length")
+        fresh, rewritten = known.agg(F.count_if(F.col("was").isNull()), F.count_if(F.col("was") != state)).first()
+        if rewritten:
+            turn += 1
+        elif fresh:
+            files = known.where(F.col("was").isNull()).drop("was")
+        else:
+            return f"{root}/{turn}"
+    files.withColumn("turn", F.lit(turn)).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/{turn}"
 
 
 def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -423,8 +489,6 @@ def arrival_delay_quantiles(feed: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def monthly_locality_trend(incidents: DataFrame) -> DataFrame:
     """Current incidents per month of occurrence and locality, with the month's share."""
-    from pyspark.sql import Window
-
     dated = incidents.where(F.col("occurred_at").isNotNull() & F.col("locality").isNotNull())
     month = F.trunc(F.to_date("occurred_at"), "month")
     counts = dated.groupBy(month.alias("month"), "locality").agg(
@@ -433,3 +497,83 @@ def monthly_locality_trend(incidents: DataFrame) -> DataFrame:
     # After the aggregation a month holds one row per locality: a small window.
     per_month = Window.partitionBy("month")
     return counts.withColumn("share", F.col("incident_count") / F.sum("incident_count").over(per_month))
+
+
+VERSIONED = ("occurred_at", "locality", "incident_type", "parties", "weather", "remarks")
+
+
+def incident_history(feed: DataFrame) -> DataFrame:
+    """Every message as a version of its incident, with its period of validity and what it changed.
+
+    An incident's messages are ordered day by day, and the days are then put
+    in order by their first and last message, so no task needs all messages of
+    an incident that has very many.  Compared columns take part as digests.
+    """
+    messages = feed.dropDuplicates(["feed_seq"])
+    # JSON keeps nulls and empty values apart and compares lists exactly.
+    digests = [F.sha2(F.to_json(F.struct(c), {"ignoreNullFields": "false"}), 256).alias(c) for c in VERSIONED]
+    small = messages.select(
+        "feed_seq", "incident_code", "received_at", F.to_date("received_at").alias("day"), F.struct(*digests).alias("now")
+    )
+    order = F.struct("received_at", "feed_seq")
+    days = small.groupBy("incident_code", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max_by("now", order).alias("last")
+    )
+    by_day = Window.partitionBy("incident_code").orderBy("day")
+    days = days.select(
+        F.col("incident_code").alias("code"),
+        F.col("day").alias("of"),
+        F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
+        F.lag("last").over(by_day).alias("last_before"),
+        F.lead("first").over(by_day).alias("first_after"),
+    )
+    inside = Window.partitionBy("incident_code", "day").orderBy("received_at", "feed_seq")
+    ranked = small.select(
+        "*",
+        F.row_number().over(inside).alias("place"),
+        F.lag("now").over(inside).alias("before"),
+        F.lead("received_at").over(inside).alias("next"),
+    )
+    same_day = F.col("incident_code").eqNullSafe(F.col("code")) & F.col("day").eqNullSafe(F.col("of"))
+    ranked = ranked.join(days, same_day).withColumn("before", F.coalesce("before", "last_before"))
+    differs = [F.when(F.col(f"now.{c}") != F.col(f"before.{c}"), F.lit(c)) for c in VERSIONED]
+    versions = ranked.select(
+        "feed_seq",
+        (F.col("earlier") + F.col("place")).cast("int").alias("version"),
+        F.coalesce("next", "first_after").alias("valid_to"),
+        F.array_compact(F.array(*differs)).alias("changed"),
+    )
+    return messages.join(versions, "feed_seq").select(
+        "feed_seq", "incident_code", "version", F.col("received_at").alias("valid_from"), "valid_to", "changed", *VERSIONED
+    )
+
+
+def incidents_as_of(history: DataFrame, moment) -> DataFrame:
+    """The versions that were current at a past wall-clock moment, ready for ``report_from_incidents``."""
+    at = F.lit(str(moment)).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def surge_alerts(hourly: DataFrame, minimum: int = 2, factor: float = 3.0, days: int = 28) -> DataFrame:
+    """Hours in which a locality has far more incidents than usual at that time of day.
+
+    ``hourly`` has ``window_start``, ``locality`` and ``incident_count``.  What
+    is usual is the mean of the same hour over the ``days`` days before; days
+    without incidents count as zero.  Spellings of a locality that differ in
+    case or outer white space count together.
+    """
+    counts = hourly.groupBy("window_start", fold_label(F.col("locality")).alias("locality")).agg(
+        F.sum("incident_count").alias("incident_count")
+    )
+    day = F.to_date("window_start")
+    counts = counts.withColumns({"day": F.unix_date(day), "hour": F.hour("window_start")})
+    # One row per locality, hour of day and day at most.
+    recent = Window.partitionBy("locality", "hour").orderBy("day").rangeBetween(-days, -1)
+    usual = F.coalesce(F.sum("incident_count").over(recent), F.lit(0)) / F.lit(float(days))
+    first = counts.agg(F.min("day")).first()[0] or 0
+    return (
+        counts.withColumn("expected", usual)
+        .where(F.col("day") >= first + days)
+        .where((F.col("incident_count") >= minimum) & (F.col("incident_count") > factor * F.col("expected")))
+        .select("window_start", "locality", "incident_count", "expected")
+    )

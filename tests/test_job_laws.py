@@ -114,6 +114,8 @@ def test_every_request_is_served(spark, odd):
     for k, group in served.groupby("k"):
         assert group["inertia"].nunique() == 1
         assert group["clusters"].iloc[0] == min(k, seg.distinct_points)
+        assert spark.read.parquet(f"{group['location'].iloc[0]}/cluster_sizes").count() == min(k, seg.distinct_points)
+        assert spark.read.parquet(f"{group['common_location'].iloc[0]}/locality_report").count() > 0
 
 
 def test_sampled_segmentation_covers_every_row(spark, odd):

@@ -10,7 +10,15 @@ import pytest
 
 from compare import assert_same
 from crashlens import oracles
-from crashlens.streaming.feed import FeedJob, clean_feed_incidents
+from crashlens.streaming.feed import (
+    FeedJob,
+    clean_feed_incidents,
+    current_versions,
+    incident_history,
+    incidents_as_of,
+    job_folder,
+    read_feed,
+)
 
 
 def split_feed(src: str, folder: str, parts: int, reverse: bool = False) -> list[str]:
@@ -87,3 +95,44 @@ def test_replayed_batch_is_not_counted_twice(spark, odd, scratch, feed_parts):
             os.remove(os.path.join(commits, name))
     FeedJob(spark, landing, target, max_files_per_trigger=2).run()
     check(job, odd)
+
+
+def test_compaction_keeps_results_and_takes_later_batches(spark, odd, scratch, feed_parts):
+    landing, paths = feed_parts
+    land(paths[:3], landing)
+    target = os.path.join(scratch, "feed")
+    job = FeedJob(spark, landing, target, max_files_per_trigger=1)
+    job.run()
+    before = sorted(job.entries().collect(), key=repr)
+    job.compact()
+    assert sorted(job.entries().collect(), key=repr) == before
+    job.compact()
+    assert len(os.listdir(os.path.join(target, "snapshots"))) == 1
+    # A snapshot that was never finished is not used.
+    os.makedirs(os.path.join(target, "snapshots", "99-unfinished", "incidents"))
+    land(paths[3:], landing)
+    FeedJob(spark, landing, target, max_files_per_trigger=1).run()
+    check(job, odd)
+    job.compact()
+    check(job, odd)
+
+
+def test_feed_folder_changes_only_when_a_file_is_rewritten(spark, scratch, feed_parts):
+    landing, paths = feed_parts
+    root = os.path.join(scratch, "root")
+    land(paths[:2], landing)
+    first = job_folder(spark, landing, root)
+    land(paths[2:4], landing)
+    assert job_folder(spark, landing, root) == first
+    os.utime(os.path.join(landing, os.path.basename(paths[0])), (1, 1))
+    second = job_folder(spark, landing, root)
+    assert second != first
+    assert job_folder(spark, landing, root) == second
+
+
+def test_history_gives_the_incidents_of_a_past_moment(spark, odd):
+    feed = read_feed(spark, os.path.join(odd, "incident_feed.parquet"))
+    moment = feed.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    past = incidents_as_of(incident_history(feed), moment).select("incident_code", "feed_seq")
+    then = current_versions(feed.where(feed.received_at <= moment)).select("incident_code", "feed_seq")
+    assert sorted(past.collect(), key=repr) == sorted(then.collect(), key=repr)
