@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.rows import KEY, join_groups, numbered, saved, with_row_key
-from crashlens.operators.relational import unit_uniform
 
 ROUNDS = 10
 
@@ -21,9 +20,9 @@ ROUNDS = 10
 BLOCK_ROWS = 20_000
 
 
-def _each(values: list) -> Column:
+def _each(values: list, shard: str = "shard") -> Column:
     """The entry of a list with one value per shard that belongs to the row's shard."""
-    return F.get(F.array(*[F.lit(v) for v in values]), F.col("shard"))
+    return F.get(F.array(*[F.lit(v) for v in values]), F.col(shard))
 
 
 def _sums(df: DataFrame, column: str, shards: int) -> list[int]:
@@ -31,29 +30,28 @@ def _sums(df: DataFrame, column: str, shards: int) -> list[int]:
     return [int(sums.get(s, 0)) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+def propagate(linked: DataFrame, room: list[int], block: Column, rounds: int = ROUNDS) -> DataFrame:
     """Move rows (row key, ``digest``, ``shard``) towards the shard with most of their digest.
 
-    ``room`` is how many linked rows each shard can take.  Where more want to
-    enter than there is room for, a hash of the row picks as many as fit on
-    average; the others try again in the next round.
+    ``room`` is how many linked rows each shard can take.  Those that want to
+    enter a shard are numbered, in pieces given by ``block``, and as many enter
+    as fit; the others try again in the next round.
     """
     shards = len(room)
-    for turn in range(rounds):
+    for _ in range(rounds):
         held = saved(linked.groupBy("digest", "shard").agg(F.count(F.lit(1)).alias("n")))
         free = [max(0, r - n) for r, n in zip(room, _sums(held, "n", shards))]
         rank = F.struct("n", F.xxhash64("digest", "shard").alias("tie"), F.col("shard").alias("to"))
         best = held.where(_each(free) > 0).groupBy("digest").agg(F.max(rank).alias("best"))
         moves = held.join(best, "digest").where(F.struct("n", F.xxhash64("digest", "shard"), "shard") < F.col("best"))
         moves = saved(moves.select("digest", "shard", F.col("best")["to"].alias("to"), "n"))
-        wanted = _sums(moves.select(F.col("to").alias("shard"), "n"), "n", shards)
-        if not any(wanted):
+        if moves.isEmpty():
             break
-        shares = [min(1.0, f / w) if w else 0.0 for f, w in zip(free, wanted)]
-        let_in = F.get(F.array(*map(F.lit, shares)), F.col("to"))
-        moved = F.col("to").isNotNull() & (unit_uniform(turn, KEY) < let_in)
-        linked = linked.join(moves.drop("n"), ["digest", "shard"], "left")
-        linked = saved(linked.select(*KEY, "digest", F.when(moved, F.col("to")).otherwise(F.col("shard")).alias("shard")))
+        linked = saved(linked.join(moves.drop("n"), ["digest", "shard"], "left"))
+        entering = numbered(linked.where("to is not null"), ["to"], block, [F.col(k) for k in KEY], "place")
+        shard = F.when(F.col("place") < _each(free, "to"), F.col("to")).otherwise(F.col("shard"))
+        entering = entering.select(*KEY, "digest", shard.alias("shard"))
+        linked = saved(linked.where("to is null").select(*KEY, "digest", "shard").union(entering))
     return linked
 
 
@@ -81,7 +79,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     groups = saved(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")))
     rows = join_groups(rows, groups, ["digest"], "copies").withColumn("linked", F.col("copies") > 1).drop("copies")
     rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int")))
-    linked = propagate(rows.where("linked").select(*KEY, "digest", "shard"), room)
+    linked = propagate(rows.where("linked").select(*KEY, "digest", "shard"), room, block)
     placed = saved(numbered(linked, ["shard"], block, [F.col(k) for k in KEY], "slot").drop("digest"))
 
     # Rows over a shard's room and rows without links share out what is left of it.
