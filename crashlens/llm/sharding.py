@@ -1,58 +1,97 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
 Documents with equal texts are linked.  Every document starts in a shard given
-by a hash.  In each round the documents of a group move towards the shard that
-holds most of it, as far as that shard has room; a group larger than a shard
-fills one after the other.  Documents without links fill the gaps, so the
-numbers of rows of any two shards differ by one at most.
+by a hash, and every group of linked documents takes the shard that holds most
+of it as its label.  All groups move at once, so what counts is how many rows a
+shard can hold, not what is free before the move.  Where more groups want a
+shard than it can hold, quotas send the others to shards with room, the largest
+groups first; a group larger than a shard fills one after the other.  Documents
+without links fill the gaps, so the numbers of rows of any two shards differ by
+one at most.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.rows import KEY, join_groups, numbered, saved, with_row_key
 
-ROUNDS = 10
-
 #: Rows that one task numbers.
 BLOCK_ROWS = 20_000
 
+#: Groups number ``first`` to ``last`` of one label and size, and the shards of their rows up to each number.
+QUOTA = "label: int, copies: bigint, first: bigint, last: bigint, parts: array<struct<upto: bigint, to: int>>"
+
 
 def _each(values: list, shard: str = "shard") -> Column:
     """The entry of a list with one value per shard that belongs to the row's shard."""
     return F.get(F.array(*[F.lit(v) for v in values]), F.col(shard))
 
 
-def _sums(df: DataFrame, column: str, shards: int) -> list[int]:
-    sums = dict(df.groupBy("shard").agg(F.sum(column)).collect())
-    return [int(sums.get(s, 0)) for s in range(shards)]
-
+def quotas(wanted: dict[tuple[int, int], int], room: list[int]) -> list[tuple[int, int, int, int, list[tuple[int, int]]]]:
+    """Which groups go where, from the number of groups of every label and size (``copies``).
 
-def propagate(linked: DataFrame, room: list[int], block: Column, rounds: int = ROUNDS) -> DataFrame:
-    """Move rows (row key, ``digest``, ``shard``) towards the shard with most of their digest.
-
-    ``room`` is how many linked rows each shard can take.  Those that want to
-    enter a shard are numbered, in pieces given by ``block``, and as many enter
-    as fit; the others try again in the next round.
+    A group is split only if no shard has room for all of it, and then fills
+    the emptiest shards.  Each such split fills a shard, so there are fewer of
+    them than shards.  ``room`` must hold all groups.
+    """
+    room, plan = list(room), []
+    labels: dict[int, list[int]] = {}
+    for label, copies in sorted(wanted):
+        labels.setdefault(copies, []).append(label)
+    for copies in sorted(labels, reverse=True):
+        rest = []
+        for label in labels[copies]:
+            n = wanted[label, copies]
+            stay = min(n, room[label] // copies)
+            room[label] -= stay * copies
+            if stay:
+                plan.append((label, copies, 0, stay, [(copies, label)]))
+            if stay < n:
+                rest.append((label, stay, n))
+        for label, first, n in rest:
+            while first < n:
+                to = max(range(len(room)), key=room.__getitem__)
+                fit = min(n - first, room[to] // copies)
+                parts, upto = [(copies, to)], 0
+                if fit:
+                    room[to] -= fit * copies
+                else:
+                    fit, parts = 1, []
+                    while upto < copies:
+                        left = copies - upto
+                        # The last piece takes the tightest shard that holds it.
+                        holds = [s for s, r in enumerate(room) if r >= left]
+                        to = min(holds, key=room.__getitem__) if holds else max(range(len(room)), key=room.__getitem__)
+                        upto += min(left, room[to])
+                        room[to] -= min(left, room[to])
+                        parts.append((upto, to))
+                plan.append((label, copies, first, first + fit, parts))
+                first += fit
+    return plan
+
+
+def propagate(rows: DataFrame, room: list[int], block: Column) -> DataFrame:
+    """Every group (``digest``) with its number of rows (``copies``) and the shards they go to (``parts``).
+
+    ``rows`` have a ``digest`` and the ``shard`` that they start in.  Groups of
+    one row have no ``parts``.
     """
-    shards = len(room)
-    for _ in range(rounds):
-        held = saved(linked.groupBy("digest", "shard").agg(F.count(F.lit(1)).alias("n")))
-        free = [max(0, r - n) for r, n in zip(room, _sums(held, "n", shards))]
-        rank = F.struct("n", F.xxhash64("digest", "shard").alias("tie"), F.col("shard").alias("to"))
-        best = held.where(_each(free) > 0).groupBy("digest").agg(F.max(rank).alias("best"))
-        moves = held.join(best, "digest").where(F.struct("n", F.xxhash64("digest", "shard"), "shard") < F.col("best"))
-        moves = saved(moves.select("digest", "shard", F.col("best")["to"].alias("to"), "n"))
-        if moves.isEmpty():
-            break
-        linked = saved(linked.join(moves.drop("n"), ["digest", "shard"], "left"))
-        entering = numbered(linked.where("to is not null"), ["to"], block, [F.col(k) for k in KEY], "place")
-        shard = F.when(F.col("place") < _each(free, "to"), F.col("to")).otherwise(F.col("shard"))
-        entering = entering.select(*KEY, "digest", shard.alias("shard"))
-        linked = saved(linked.where("to is null").select(*KEY, "digest", "shard").union(entering))
-    return linked
+    held = rows.groupBy("digest", "shard").agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.struct("n", F.xxhash64("digest", "shard"), "shard"))["shard"]
+    groups = saved(held.groupBy("digest").agg(F.sum("n").alias("copies"), most.alias("label")))
+    linked = groups.where("copies > 1")
+    wanted = {(r["label"], r["copies"]): r["count"] for r in linked.groupBy("label", "copies").count().collect()}
+    fields = ("label", "copies", "first", "last", "parts")
+    plan = [dict(zip(fields, q)) | {"parts": [{"upto": u, "to": t} for u, t in q[4]]} for q in quotas(wanted, room)]
+    plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), f"array<struct<{QUOTA}>>")))
+    nth = numbered(linked, ["label", "copies"], block, [F.col("digest")], "nth")
+    placed = nth.join(F.broadcast(plan), ["label", "copies"]).where(F.col("nth").between(F.col("first"), F.col("last") - 1))
+    alone = groups.where("copies = 1").withColumn("parts", F.lit(None).cast("array<struct<upto: bigint, to: int>>"))
+    return placed.select("digest", "copies", "parts").union(alone.select("digest", "copies", "parts"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -70,32 +109,33 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
             (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
+            F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int").alias("shard"),
         )
     )
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    block = F.pmod(F.xxhash64(*KEY), F.lit(total // BLOCK_ROWS + 1))
-
-    groups = saved(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")))
-    rows = join_groups(rows, groups, ["digest"], "copies").withColumn("linked", F.col("copies") > 1).drop("copies")
-    rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(shards)).cast("int")))
-    linked = propagate(rows.where("linked").select(*KEY, "digest", "shard"), room, block)
-    placed = saved(numbered(linked, ["shard"], block, [F.col(k) for k in KEY], "slot").drop("digest"))
-
-    # Rows over a shard's room and rows without links share out what is left of it.
-    stays = placed.where(F.col("slot") < _each(room))
-    counts = dict(stays.groupBy("shard").count().collect())
+    block, group_block = (F.pmod(F.xxhash64(*k), F.lit(total // BLOCK_ROWS + 1)) for k in (KEY, ["digest"]))
+
+    groups = saved(propagate(rows, room, group_block))
+    homes = saved(join_groups(rows.select(*KEY, "digest"), groups, ["digest"], "copies"))
+    whole = homes.where(F.size("parts") == 1).select(*KEY, F.col("parts")[0]["to"].alias("shard"))
+    split = numbered(homes.where(F.size("parts") > 1), ["digest"], block, [F.col(k) for k in KEY], "place")
+    part = F.filter("parts", lambda p: p["upto"] > F.col("place"))[0]
+    linked = saved(whole.union(split.select(*KEY, part["to"].alias("shard"))))
+    placed = saved(numbered(linked, ["shard"], block, [F.col(k) for k in KEY], "slot"))
+
+    # Rows without links share out what is left of every shard's room.
+    counts = dict(placed.groupBy("shard").count().collect())
     held = [counts.get(s, 0) for s in range(shards)]
     starts = [sum(room[:s]) - sum(held[:s]) for s in range(shards)]
-    loose = rows.where("not linked").select(*KEY).union(placed.where(F.col("slot") >= _each(room)).select(*KEY))
-    loose = numbered(saved(loose), [], block, [F.col(k) for k in KEY], "place")
+    loose = numbered(homes.where("copies = 1").select(*KEY), [], block, [F.col(k) for k in KEY], "place")
     open_shards = [s for s in range(shards) if room[s] > held[s]]
     begun = F.array(*[F.lit(starts[s]).cast("bigint") for s in open_shards]).cast("array<bigint>")
     nth = F.size(F.filter(begun, lambda x: x <= F.col("place"))) - 1
     loose = loose.withColumn("shard", F.get(F.array(*map(F.lit, open_shards)).cast("array<int>"), nth))
     loose = loose.withColumn("slot", F.col("place") - _each(starts) + _each(held)).select(*KEY, "shard", "slot")
     return (
-        rows.drop("shard", "digest", "linked")
-        .join(stays.select(*KEY, "shard", "slot").union(loose), list(KEY))
+        rows.drop("shard", "digest")
+        .join(placed.select(*KEY, "shard", "slot").union(loose), list(KEY))
         .select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("bigint").alias("slot"))
     )

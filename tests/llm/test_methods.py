@@ -167,6 +167,16 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert len(homes["same"]) <= 5
 
 
+def test_pairs_stay_together_where_every_text_has_a_copy(spark):
+    docs = spark.range(2400).selectExpr("id as doc_id", "concat('pair ', id div 2) as text")
+    homes, sizes = defaultdict(set), Counter()
+    for r in sharding.assign_shards(docs, 24).collect():
+        homes[r.doc_id // 2].add(r.shard)
+        sizes[r.shard] += 1
+    assert all(len(h) == 1 for h in homes.values())
+    assert set(sizes.values()) == {100}
+
+
 def test_templates_that_rewrite_history_are_found():
     turns = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "x<|im_end|>y")]
     plain = chat_format.format_conversation(turns, chat_format.marked_turns)
