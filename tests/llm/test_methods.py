@@ -177,6 +177,17 @@ def test_pairs_stay_together_where_every_text_has_a_copy(spark):
     assert set(sizes.values()) == {100}
 
 
+def test_a_large_group_takes_no_more_shards_than_it_needs(spark):
+    # A third of all rows have one text, as many as 8 of 24 shards hold; others come in pairs.
+    docs = spark.range(2400).selectExpr(
+        "id as doc_id", "case when id < 800 then 'same' when id < 1100 then concat('pair ', id div 2) else concat('single ', id) end as text"
+    )
+    rows = sharding.assign_shards(docs, 24).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {100}
+    assert len({r.shard for r in rows if r.doc_id < 800}) == 8
+    assert all(len({r.shard for r in rows if r.doc_id // 2 == k}) == 1 for k in range(400, 550))
+
+
 def test_templates_that_rewrite_history_are_found():
     turns = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "x<|im_end|>y")]
     plain = chat_format.format_conversation(turns, chat_format.marked_turns)
