@@ -1,17 +1,21 @@
 """Mix sources to target weights by iterative proportional fitting.
 
 The tokens of the corpus are counted per cell of source, language and topic.
-Cell weights are then raked: scaled to the target shares of one dimension after
-another until all of them hold.  Each document is sampled with the probability
-that its cell's weight asks for.  Only cells are iterated on, never documents.
+The cells' sampling rates are then raked: scaled to the target shares of one
+dimension after another until all of them hold.  No rate exceeds one at any
+time, so the sample itself has the target shares, and it is as large as that
+allows.  Only cells are iterated on, never documents; they fit on the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from crashlens.llm.rows import KEY, saved, with_row_key, without_rows, words_of
 from crashlens.operators.relational import join_lookup, unit_uniform
@@ -25,14 +29,14 @@ TOPICS = {
     "contacts": r"@|https?://|\+?\d[\d ()-]{7,}\d",
 }
 
-#: Share of the corpus tokens to keep.
+#: Share of the corpus tokens to keep, if the targets can be met with so many.
 BUDGET = 0.5
 
 #: Without given targets, a value's share is its present share to this power, scaled to one.
 FLATTEN = 0.7
 
 #: Raking ends after so many rounds, or once no sum is off its target by more than this part of it.
-ROUNDS = 12
+ROUNDS = 100
 TOLERANCE = 1e-3
 
 
@@ -49,58 +53,86 @@ def flattened(cells: DataFrame, dimension: str, power: float = FLATTEN) -> DataF
     return cells.groupBy(dimension).agg(F.pow(F.sum("n_tokens").cast("double"), F.lit(power)).alias("share"))
 
 
-def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """Cells with a ``weight`` whose sums have the target shares in every dimension.
+def bounded_rates(
+    tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray], kept: float
+) -> tuple[np.ndarray, float]:
+    """Rates of at most one that keep ``kept`` tokens with the target shares, and the largest miss.
 
-    ``targets`` has for each dimension a table of its values and their
-    ``share``; shares are scaled to one over the values that have tokens, and
-    a value without a target gets none.  Null is a value like any other.  If
-    no weights can meet all targets, the weights of the last round stand.
+    ``values`` has for each dimension the number of every cell's value, and
+    ``shares`` the target of every value.  The miss is a part of the target.
     """
-    weighted = cells.withColumn("weight", F.col("n_tokens").cast("double"))
-    for name, target in targets.items():
-        there = cells.where("n_tokens > 0").select(F.col(name).alias("value")).distinct()
-        shares = target.select(F.col(name).alias("wanted"), F.col("share").cast("double"))
-        shares = saved(there.join(shares, F.col("value").eqNullSafe(F.col("wanted"))).select("value", "share"))
-        total = shares.agg(F.sum("share")).first()[0] or 1.0
-        weighted = weighted.join(shares, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
-        weighted = weighted.withColumn(f"share_{name}", F.coalesce("share", F.lit(0.0)) / F.lit(total)).drop("share")
-    weighted, last = saved(weighted.withColumn("error", F.lit(0.0))), None
+    asked, miss = np.ones(len(tokens)), np.inf
     for _ in range(ROUNDS):
-        for name in targets:
-            sums = weighted.groupBy(F.col(name).alias("value")).agg(F.sum("weight").alias("sum"))
-            factor = F.when(F.col("sum") > 0, F.col(f"share_{name}") / F.col("sum")).otherwise(0.0)
-            off = F.when(F.col("weight") > 0, F.abs(factor - 1)).otherwise(0.0)
-            joined = weighted.join(sums, F.col(name).eqNullSafe(F.col("value")))
-            joined = joined.withColumns({"weight": F.col("weight") * factor, "error": F.greatest("error", off)})
-            weighted = saved(joined.drop("value", "sum"))
-        error = weighted.agg(F.max("error")).first()[0] or 0.0
-        weighted = weighted.withColumn("error", F.lit(0.0))
-        if error <= TOLERANCE or (last is not None and abs(error - last) <= TOLERANCE):
+        for value, share in zip(values, shares):
+            full, factor = np.zeros(len(tokens), bool), np.ones(len(share))
+            while True:
+                # Where a cell has too few tokens, the others of the same value make up for it.
+                open_sum = np.bincount(value, np.where(full, 0, tokens * asked), len(share))
+                left = share * kept - np.bincount(value, np.where(full, tokens, 0), len(share))
+                np.divide(left, open_sum, out=factor, where=open_sum > 0)
+                over = ~full & (asked * factor[value] > 1)
+                if not over.any():
+                    break
+                full |= over
+            asked = np.minimum(asked * factor[value], 1e100)
+        rates = np.minimum(asked, 1)
+        sums = [np.bincount(value, tokens * rates, len(share)) for value, share in zip(values, shares)]
+        miss = max(np.max(np.abs(s - t * kept) / np.maximum(t * kept, 1e-100)) for s, t in zip(sums, shares))
+        if miss <= TOLERANCE:
             break
-        last = error
-    return weighted.drop("error", *[f"share_{name}" for name in targets])
+    return rates, float(miss)
 
 
-def sampling_rates(cells: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """Cells with the ``rate`` at which their documents are sampled.
+def largest_sample(
+    tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray], budget: float
+) -> np.ndarray:
+    """The rates that keep the most tokens, up to ``budget`` of all, with which the targets are met.
 
-    Rates are in proportion to weight over tokens and keep ``budget`` of all
-    tokens on average.  No document is taken twice: where a cell has too few
-    tokens for its weight all of it stays, and the other cells make up for it.
+    If a sample of no size meets them, it comes as near as a very small one would.
     """
-    total = cells.agg(F.sum("n_tokens")).first()[0] or 0
-    ask = F.col("weight") / F.greatest("n_tokens", F.lit(1))
-    scale, capped = 0.0, -1
-    while True:
-        full = ask * F.lit(scale) >= 1
-        row = cells.agg(
-            F.count(F.when(full, 1)), F.sum(F.when(full, F.col("n_tokens"))), F.sum(F.when(~full, F.col("weight")))
-        ).first()
-        if row[0] == capped or not row[2]:
-            break
-        capped, scale = row[0], max(scale, (budget * total - (row[1] or 0)) / row[2])
-    return cells.withColumn("rate", F.least(F.lit(1.0), ask * F.lit(scale)))
+    most = budget * tokens.sum()
+    rates, miss = bounded_rates(tokens, values, shares, most)
+    if miss <= TOLERANCE:
+        return rates
+    low, high = most * 1e-9, most
+    best, least = bounded_rates(tokens, values, shares, low)
+    while high > 1.005 * low:
+        middle = (low * high) ** 0.5
+        rates, miss = bounded_rates(tokens, values, shares, middle)
+        if miss <= max(least, TOLERANCE):
+            low, best = middle, rates
+        else:
+            high = middle
+    return best
+
+
+def raked(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float = BUDGET) -> DataFrame:
+    """Cells with the ``rate`` at which their documents are sampled, and their ``weight`` in the sample.
+
+    The sums of the weights have the target shares in every dimension.
+    ``targets`` has for each dimension a table of its values and their
+    ``share``; shares are scaled to one over the values that have tokens, and
+    a value without a target gets none.  Null is a value like any other.  No
+    document is taken twice, so less than ``budget`` of all tokens is kept
+    where the targets ask for more of a value than there is.
+    """
+    table = cells.toArrow()
+    tokens = table["n_tokens"].to_numpy().astype(float)
+    values, shares = [], []
+    for name, target in targets.items():
+        wanted = dict(target.select(name, F.col("share").cast("double")).collect())
+        coded = pa.concat_arrays(table[name].chunks or [pa.array([], table[name].type)]).dictionary_encode("encode")
+        values.append(coded.indices.to_numpy())
+        there = np.bincount(values[-1], tokens, len(coded.dictionary)) > 0
+        share = np.array([wanted.get(v) or 0.0 for v in coded.dictionary.to_pylist()]) * there
+        shares.append(share / (share.sum() or 1.0))
+    rates = np.zeros(len(tokens))
+    if (some := tokens > 0).any():
+        rates[some] = largest_sample(tokens[some], [v[some] for v in values], shares, budget)
+    weights = tokens * rates / ((tokens * rates).sum() or 1.0)
+    table = table.append_column("weight", pa.array(weights)).append_column("rate", pa.array(rates))
+    schema = StructType([*cells.schema.fields]).add("weight", DoubleType()).add("rate", DoubleType())
+    return cells.sparkSession.createDataFrame(table, schema)
 
 
 def mixture_report(
@@ -123,7 +155,7 @@ def mixture_report(
     rows = saved(rows.withColumn("cell", F.to_json(F.struct(*DIMENSIONS))))
     cells = saved(rows.groupBy("cell", *DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
     targets = {d: (targets or {}).get(d) or flattened(cells, d) for d in DIMENSIONS}
-    rates = sampling_rates(raked(cells, targets), budget).select("cell", "weight", "rate")
+    rates = raked(cells, targets, budget).select("cell", "weight", "rate")
     return join_lookup(rows, rates, ["cell"], KEY).select(
         *KEY, "doc_id", *DIMENSIONS, "n_tokens", "weight", "rate", (unit_uniform(seed, ["doc_id", "n_tokens"]) < F.col("rate")).alias("kept")
     )

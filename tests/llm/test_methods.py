@@ -152,6 +152,20 @@ def test_weights_meet_every_target(spark):
             assert sum(r.weight for r in rows if r[name] == value) == pytest.approx(share, abs=2e-3)
 
 
+def test_sampled_tokens_meet_every_target(spark):
+    # Made-up documents; few of them are about accounts, in German or from source b.
+    docs = spark.range(40_000).selectExpr(
+        "id as doc_id", "if(id % 10 = 0, 'b', 'a') as source", "if(id % 7 = 0, 'de', 'en') as lang",
+        "if(id % 53 = 0, 'my password is lost', 'a plain old text') as text",
+    )
+    rows = mixing.mixture_report(docs)
+    for name in mixing.DIMENSIONS:
+        sums = rows.groupBy(name).agg(F.sum("n_tokens").alias("all"), F.sum(F.when(F.col("kept"), F.col("n_tokens"))).alias("kept")).collect()
+        wanted = [r["all"] ** mixing.FLATTEN for r in sums]
+        for row, share in zip(sums, wanted):
+            assert row["kept"] / sum(r["kept"] for r in sums) == pytest.approx(share / sum(wanted), rel=0.08)
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     # One text holds a third of all rows, more than a shard can take.
     texts = ["same"] * 100 + [f"pair {i // 2}" for i in range(60)] + [f"single {i}" for i in range(143)]
