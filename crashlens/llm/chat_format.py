@@ -90,10 +90,11 @@ def format_conversation(turns: list[Turn], template: Template, trained: str = TR
     loss = []
     if not rewrites:
         edges = None
-        for i, ((role, _), (start, end)) in enumerate(zip(turns, spans)):
+        for i, ((role, text), (start, end)) in enumerate(zip(turns, spans)):
             if role == trained:
-                # The frame of later turns can differ from that of the first one.
-                edges = frame(role, turns[:i], template) if edges is None or i < 2 else edges
+                # The last frame holds for this turn too if it leaves exactly the turn's text.
+                known = edges and start + edges[0] + len(text) == end - edges[1] and formatted.startswith(text, start + edges[0])
+                edges = edges if known else frame(role, turns[:i], template)
                 loss.append((start + edges[0], end - edges[1]))
     return {"formatted": formatted, "turns": spans, "loss": loss, "rewrites": rewrites}
 

@@ -212,6 +212,22 @@ def test_templates_that_rewrite_history_are_found():
     assert found["rewrites"] and found["loss"] == []
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        lambda turns: "".join(f"{'<start>' if i == 0 else ''}{role}: {text}\n" for i, (role, text) in enumerate(turns)),
+        lambda turns: "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(turns)),
+    ],
+    ids=["mark before the first turn", "numbered turns"],
+)
+def test_trained_text_is_whole_where_frames_differ(template):
+    # Made-up turns; an assistant opens the conversation.
+    turns = [("assistant", "answer"), ("user", "question"), ("assistant", ""), ("user", "")] * 4
+    found = chat_format.format_conversation(turns, template)
+    assert [found["formatted"][a:b] for a, b in found["loss"]] == ["answer", ""] * 4
+    assert all(a <= b for a, b in found["loss"])
+
+
 def test_rows_keep_their_key_when_read_again(odd_docs):
     keys = lambda d: sorted(map(tuple, with_row_key(d).select("row_file__", "row_index__").collect()))
     assert keys(odd_docs) == keys(odd_docs.select("doc_id")) and len(set(keys(odd_docs))) == 11
