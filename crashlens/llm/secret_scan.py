@@ -37,13 +37,16 @@ CODES = 128
 
 
 def labelled_samples(docs: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Labelled tokens (``token``, ``random``) made from ``texts`` documents picked by a hash.
+    """Labelled tokens (``token``, ``random``) made from ``texts`` different texts picked by a hash.
 
     Ordinary identifiers are neighbouring words, joined as programs and
     addresses join them; long numbers and ruled lines count as ordinary too.
     Random strings are digests, written in three alphabets.
     """
-    picked = saved(docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(texts))
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    # Only hashes are shuffled to find the copies, and then the texts that were picked.
+    least = saved(hashed.select("hash").distinct().orderBy("hash").limit(texts))
+    picked = saved(hashed.join(F.broadcast(least), "hash", "left_semi").distinct().orderBy("hash", "text").limit(texts).select("text"))
     words = F.filter(words_of(F.regexp_replace("text", r"[^A-Za-z0-9\s]", "")), lambda w: F.length(w) > 1)
     joined = lambda w: F.transform(
         F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),

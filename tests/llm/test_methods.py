@@ -141,6 +141,13 @@ def test_models_tell_held_out_tokens_apart(spark):
     assert sum(found[t] for t in secret) >= 48
 
 
+def test_copies_count_once_among_the_training_texts(spark):
+    # Made-up texts, each of them 30 times.
+    docs = spark.range(900).selectExpr("id as doc_id", "concat('a text on subject ', id % 30) as text")
+    random_tokens = secret_scan.labelled_samples(docs, 20).where("random")
+    assert random_tokens.count() == random_tokens.distinct().count() == 5 * 20
+
+
 def test_weights_meet_every_target(spark):
     cells = [("a", "en", "x", 900), ("a", "de", "y", 50), ("b", "en", "y", 40), ("b", "de", "x", 10), (None, "en", "x", 30)]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, n_tokens bigint")
