@@ -1,9 +1,11 @@
 """Byte-level BPE: encode texts to token ids by merge replay, and decode ids to bytes.
 
-All distinct pre-tokens of a batch are laid end to end.  An inverted index
-from merge rank to the positions of its pairs then replays the merges in rank
-order, each over all its positions at once; only the pairs next to a merged
-one are looked up again and added to the index.
+Texts pass through in pieces of bounded size.  The pre-tokens that a worker has
+not met before are laid end to end.  An inverted index from merge rank to the
+positions of its pairs then replays the merges in rank order, each over all its
+positions at once; only the pairs next to a merged one are looked up again and
+added to the index.  Workers remember the result, so frequent pre-tokens are
+merged once and not in every piece.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import base64
 import heapq
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,19 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.ragged import distinct, gather, numbering, totals, unit_index
+from crashlens.llm.ragged import Runs, distinct, gather, numbering, pieces, unit_index
 
 #: How a text is cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NONE = np.iinfo(np.int64).max
 
+#: A worker remembers at most about this many words with their token ids (100 MB), then starts anew.
+REMEMBERED = 400_000
+
+#: Characters of new words whose merges are replayed at once.
+REPLAYED = 1 << 21
+
 
 @dataclass
 class MergeTable:
@@ -72,7 +80,7 @@ class MergeTable:
     @cached_property
     def flat(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of all tokens end to end, where each begins, and its length."""
-        lengths = np.array([len(t) for t in self.tokens], np.int64)
+        lengths = np.array([len(t) for t in self.tokens], np.int32)
         return np.frombuffer(b"".join(self.tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -95,10 +103,10 @@ class MergeTable:
         """The token ids of all words end to end, and how many each word has."""
         lengths = np.array([len(w) for w in words], np.int64)
         n, ends = int(lengths.sum()), np.cumsum(lengths)
-        word_at = np.repeat(np.arange(len(words)), lengths)
+        word_at = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         # Place n stands for "outside the word": it never forms a pair.
         ids = np.append(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)], len(self.tokens))
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends[lengths > 0] - 1] = n
         before[(ends - lengths)[lengths > 0]] = n
         rank_at = np.append(self.rank(ids[:n], ids[after[:n]]), NONE)
@@ -119,7 +127,7 @@ class MergeTable:
                         heapq.heappush(queue, rank)
                     index[rank].append(places[a:b])
 
-        add(np.arange(n))
+        add(np.arange(n, dtype=np.int32))
         early = []
         while queue:
             rank = heapq.heappop(queue)
@@ -159,8 +167,13 @@ class MergeTable:
             ids = np.concatenate([np.asarray(x, np.int64) for x in all_ids])
         return ids, counts
 
-    def pre_tokens(self, units: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The distinct pre-tokens of all units, the one at each place, and how many each unit has."""
+    def forget(self) -> None:
+        """Start with no units and no pre-tokens known."""
+        self.units, self.words = numbering(), numbering()
+        self.unit_ids, self.word_ids = Runs(np.int32), Runs(np.int32)
+
+    def pre_tokens(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the pre-token at each place of all units, and how many each unit has."""
         # Words behind a space split the same way end to end as alone, and in one call.
         inner = np.fromiter((u[0] == " " and not u[-1].isspace() for u in units), bool, len(units))
         order = np.argsort(~inner, kind="stable")
@@ -168,39 +181,54 @@ class MergeTable:
         parts = self.split(joined)
         for i in order[np.count_nonzero(inner) :].tolist():
             parts += self.split(units[i])
-        known = numbering()
-        flat = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        flat = np.fromiter(map(self.words.__getitem__, parts), np.int64, len(parts))
         lengths = np.fromiter(map(len, units), np.int64, len(units))
         begun = np.searchsorted(np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))), np.cumsum(lengths[order])) + 1
         sizes = np.empty(len(units), np.int64)
         sizes[order] = np.diff(begun, prepend=0)
         starts = np.empty(len(units), np.int64)
         starts[order] = begun - sizes[order]
-        return list(known), gather(flat, starts, sizes, np.arange(len(units))), sizes
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        units, places, ends = unit_index(texts)
-        known, flat, sizes = self.pre_tokens(units)
-        words = [p.encode() for p in known]
+        return gather(flat, starts, sizes, np.arange(len(units))), sizes
+
+    def learn(self, units: list[str]) -> None:
+        """Add the token ids of units that are new, so many at a time that memory stays bounded."""
+        lot = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))) // REPLAYED
+        cuts = [*np.flatnonzero(np.diff(lot, prepend=-1)).tolist(), len(units)]
+        for a, b in zip(cuts, cuts[1:]):
+            self.learn_lot(units[a:b])
+
+    def learn_lot(self, units: list[str]) -> None:
+        seen = len(self.words)
+        places, sizes = self.pre_tokens(units)
+        words = [w.encode() for w in islice(self.words, seen, None)]
         # A pre-token that is a token itself needs no merging.
         whole = np.array([self.ids.get(w, -1) for w in words], np.int64)
         ids, counts = self.replay([w if i < 0 else b"" for w, i in zip(words, whole.tolist())])
-        starts = np.cumsum(counts) - counts
-        starts = np.where(whole >= 0, len(ids) + np.arange(len(words)), starts)
+        starts = np.where(whole >= 0, len(ids) + np.arange(len(words)), np.cumsum(counts) - counts)
         counts = np.where(whole >= 0, 1, counts)
-        ids = np.concatenate([ids, whole])
-        # From pre-tokens to units, then from units to texts.
-        lengths = np.diff(np.append(0, totals(counts, flat, np.cumsum(sizes)))) if len(units) else sizes
-        ids = gather(ids, starts, counts, flat).astype(np.int32)
-        offsets = np.append(0, totals(lengths, places, ends)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, gather(ids, np.cumsum(lengths) - lengths, lengths, places))
+        self.word_ids.add(gather(np.concatenate([ids, whole]), starts, counts, np.arange(len(words))), counts)
+        self.unit_ids.add(self.word_ids.take(places), self.word_ids.sizes(places, np.cumsum(sizes)))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of every text; none for null."""
+        found, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        for owners, piece in pieces(texts):
+            if not hasattr(self, "units") or len(self.units) > REMEMBERED:
+                self.forget()
+            seen = len(self.units)
+            places, ends = unit_index(piece, self.units)
+            self.learn([*islice(self.units, seen, None)])
+            found.append(self.unit_ids.take(places))
+            np.add.at(lengths, owners, self.unit_ids.sizes(places, ends))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), np.concatenate(found))
 
     def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of every list of token ids; none for null."""
         data, starts, lengths = self.flat
         ids = ids.fill_null([]) if ids.null_count else ids
         which = np.asarray(ids.flatten())
         sizes = np.append(0, np.cumsum(pa.compute.list_value_length(ids).to_numpy(zero_copy_only=False)))
-        offsets = np.append(0, np.cumsum(lengths[which]))[sizes].astype(np.int32)
+        offsets = np.append(0, np.cumsum(lengths[which], dtype=np.int32))[sizes].astype(np.int32)
         found = gather(data, starts, lengths, which)
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
 
@@ -208,29 +236,40 @@ class MergeTable:
 class BytePairCodec:
     """Column functions that encode texts and decode token ids by one vocabulary.
 
-    The vocabulary is read here, on the driver, and broadcast; its size does
-    not depend on the data.  Special tokens are ordinary text.
+    The vocabulary is read here, on the driver, and broadcast as a plain list;
+    its size does not depend on the data.  Each worker process builds its merge
+    table once.  Special tokens are ordinary text.  Null, empty and repeated
+    texts are encoded like any other, null as an empty one; an empty table
+    gives an empty result.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
-        self._table = spark.sparkContext.broadcast(MergeTable.read(path, pattern))
+        tokens = MergeTable.read(path, pattern).tokens
+        self._kept = spark.sparkContext.broadcast({"tokens": tokens, "pattern": pattern})
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as an array of integers; null counts as an empty text."""
-        table = self._table
+        kept = self._kept
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return table.value.encode(texts)
+            return merge_table(kept.value).encode(texts)
 
         return encode_texts(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null counts as no tokens."""
-        table = self._table
+        kept = self._kept
 
         @F.arrow_udf("binary")
         def decode_ids(ids: pa.Array) -> pa.Array:
-            return table.value.decode(ids)
+            return merge_table(kept.value).decode(ids)
 
         return decode_ids(ids)
+
+
+def merge_table(kept: dict) -> MergeTable:
+    """The merge table of a broadcast vocabulary, built once in each process and kept beside it."""
+    if "table" not in kept:
+        kept["table"] = MergeTable(kept["tokens"], kept["pattern"])
+    return kept["table"]

@@ -131,32 +131,37 @@ class WordMerges:
         return result
 
     def count(self, texts: pa.Array) -> pa.Array:
-        units, places, ends = unit_index(texts, self.words)
+        units = numbering()
+        places, ends = unit_index([t.as_py() or "" for t in texts], units, self.words)
         known = numbering()
         special = set(self.special)
         parts = [[-1] if u in special else [known[p] for p in self.split(self.normal(u))] for u in units]
         counts = np.append(self.surviving([p.encode() for p in known]), 1)
         left = counts.tolist()
         sizes = np.array([sum([left[i] for i in p]) for p in parts], np.int64)
-        return pa.array(np.diff(totals(sizes, places, ends), prepend=0), pa.int64())
+        return pa.array(totals(sizes, places, ends), pa.int64())
 
 
 class TokenCounter:
     """Counts the tokens of texts by one vocabulary file, read on the driver and broadcast.
 
     Special strings inside a text count as one token each, and none are added.
+    Null, empty and repeated texts are counted like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            self._merges = spark.sparkContext.broadcast(WordMerges(json.load(file)))
+            self._kept = spark.sparkContext.broadcast({"spec": json.load(file)})
 
     def count(self, text: Column) -> Column:
         """Number of tokens of a text; null counts as an empty text."""
-        merges = self._merges
+        kept = self._kept
 
         @F.arrow_udf("bigint")
         def count_tokens(texts: pa.Array) -> pa.Array:
-            return merges.value.count(texts)
+            # The merge table is built once in each process and kept beside the broadcast file.
+            if "merges" not in kept.value:
+                kept.value["merges"] = WordMerges(kept.value["spec"])
+            return kept.value["merges"].count(texts)
 
         return count_tokens(text)
