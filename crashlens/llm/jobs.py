@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
+    alignment,
     chat_format,
     exact_dedup,
+    lexical_search,
     line_rules,
     mixing,
     quality_model,
     secret_scan,
     sharding,
     simhash,
+    vector_search,
 )
 from crashlens.llm.byte_pairs import BytePairCodec
 from crashlens.llm.rows import KEY
@@ -26,6 +29,10 @@ TOKEN_LIMIT = 2048
 
 SHARDS = 24
 
+#: Documents found for each text, and neighbours found for each vector.
+BEST_DOCUMENTS = 10
+NEIGHBOURS = 20
+
 
 def vocabulary(name: str) -> str:
     """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -111,3 +118,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by their words."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings nearest to every twentieth one, by inner product."""
+    return vector_search.best_matches(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how its tokens in two vocabularies line up."""
+    docs = _table(spark, data_dir, "documents")
+    return alignment.alignment_report(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))

@@ -40,23 +40,23 @@ def distinct(places: np.ndarray) -> np.ndarray:
     return places[np.append(True, places[1:] != places[:-1])[: len(places)]]
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """All texts in pieces of about PIECE characters, each with the number of the text behind every part.
+def pieces(texts: pa.Array, gap: re.Pattern = GAP, size: int | None = None) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """All texts in pieces of about ``size`` characters, PIECE if not given, each with the number of the text behind every part.
 
-    Short texts share a piece.  Longer ones are cut between two units.
+    Short texts share a piece.  Longer ones are cut after the first character of a gap.
     """
-    owners, parts, size = [], [], 0
+    most, owners, parts, length = size or PIECE, [], [], 0
     for i, text in enumerate(texts):
         text, at = text.as_py() or "", 0
         while at < len(text):
-            cut = GAP.search(text, at + PIECE) if len(text) - at > PIECE else None
+            cut = gap.search(text, at + most) if len(text) - at > most else None
             end = cut.start() + 1 if cut else len(text)
             owners.append(i)
             parts.append(text[at:end])
-            size, at = size + end - at, end
-            if size >= PIECE:
+            length, at = length + end - at, end
+            if length >= most:
                 yield np.array(owners), parts
-                owners, parts, size = [], [], 0
+                owners, parts, length = [], [], 0
     if parts:
         yield np.array(owners), parts
 
