@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.byte_pairs import SPLIT_PATTERN, MergeTable
-from crashlens.llm.ragged import WHITE, gather, pieces
+from crashlens.llm.ragged import WHITE, Runs, gather, numbering, pieces, totals, unit_index
 from crashlens.llm.rows import saved
 
-#: Both tokenizers cut a text before a space that follows a letter or sign.
-BEFORE_SPACE = re.compile(f"[^{WHITE}] ")
+#: Between two words that both tokenizers treat on their own: a space after a letter or sign, but not at the very end.
+SPACE_BETWEEN = re.compile(rf" (?<=[^{WHITE}] )(?!\Z)")
+
+#: Where long texts are cut: before such a space.
+BEFORE_SPACE = re.compile(rf"[^{WHITE}] (?!\Z)")
+
+#: A worker remembers the ids of about so many words (100 MB), then starts anew.
+REMEMBERED = 300_000
 
 #: Characters that are aligned at once.
 PIECE = 1 << 20
@@ -93,25 +100,42 @@ class Vocabularies:
         self.sizes = len(tokens), len(made)
         #: Every id as text, with the sign that can follow it.
         self.names = [f"{i}{sign}" for i in range(max(self.sizes)) for sign in ",|;"]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no words known."""
+        self.words, self.same = numbering(), np.empty(0, bool)
+        self.ids_a, self.ids_b = Runs(np.int32), Runs(np.int32)
 
     @staticmethod
     def _flat(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lengths = np.array([len(t) for t in tokens], np.int64)
         return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
+    def learn(self, words: list[str]) -> None:
+        """Add the ids of words that are new, and whether both vocabularies give them back byte by byte."""
+        a = [self.a.encode_ordinary(f" {w}") for w in words]
+        b = self.b.encode(words, num_threads=1)
+        same = np.ones(len(words), bool)
+        for ids, flat, known in ((a, self.bytes_a, self.ids_a), (b, self.bytes_b, self.ids_b)):
+            which, sizes = np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+            joined, ends = gather(*flat, which).tobytes(), totals(flat[2], which, np.cumsum(sizes)).cumsum().tolist()
+            same &= [joined[s:e] == f" {w}".encode() for s, e, w in zip([0, *ends], ends, words)]
+            known.add(which, sizes)
+        self.same = np.append(self.same, same)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Which texts both vocabularies give back byte by byte; of those the ids in A and B, and how many each has."""
-        a = [np.asarray(self.a.encode_ordinary(t), np.int32) for t in texts]
-        b = [np.asarray(x, np.int32) for x in self.b.encode([t[1:] for t in texts], num_threads=1)]
-        same = np.ones(len(texts), bool)
-        for ids, flat in ((a, self.bytes_a), (b, self.bytes_b)):
-            which = np.concatenate(ids)
-            joined = gather(*flat, which).tobytes()
-            ends = np.append(0, np.cumsum(flat[2][which]))[np.cumsum([len(x) for x in ids])].tolist()
-            same &= [joined[s:e] == t.encode() for s, e, t in zip([0, *ends], ends, texts)]
-        kept = np.flatnonzero(same)
-        of = lambda ids: (np.concatenate([np.empty(0, np.int32), *(ids[i] for i in kept)]), np.array([len(ids[i]) for i in kept], np.int64))
-        return same, *of(a), *of(b)
+        if len(self.words) > REMEMBERED:
+            self.forget()
+        seen = len(self.words)
+        places, ends = unit_index([t[1:] for t in texts], self.words, SPACE_BETWEEN.split)
+        if new := [*islice(self.words, seen, None)]:
+            self.learn(new)
+        same = totals(~self.same, places, ends) == 0
+        places = places[np.repeat(same, np.diff(ends, prepend=0))]
+        ends = np.cumsum(np.diff(ends, prepend=0)[same])
+        return same, self.ids_a.take(places), self.ids_a.sizes(places, ends), self.ids_b.take(places), self.ids_b.sizes(places, ends)
 
     def group_texts(self, a: np.ndarray, b: np.ndarray, common_a: np.ndarray, common_b: np.ndarray) -> np.ndarray:
         """Numbers of ``names`` that spell out the groups: the ids of A, then those of B."""
@@ -128,7 +152,7 @@ class Vocabularies:
 def align_batch(batch: pa.RecordBatch, words: Vocabularies, number: int) -> pa.Table:
     """One row for every document of a batch; see ALIGNED."""
     n, (size_a, size_b) = len(batch), words.sizes
-    totals = np.zeros((4, n), np.int64)
+    sums = np.zeros((4, n), np.int64)
     digests, broken = {}, set()
     keys, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for owners, texts in pieces(batch.column("text"), BEFORE_SPACE, PIECE):
@@ -139,7 +163,7 @@ def align_batch(batch: pa.RecordBatch, words: Vocabularies, number: int) -> pa.T
             continue
         common_a, common_b, links_a, links_b = align(np.cumsum(words.bytes_a[2][a]), np.cumsum(words.bytes_b[2][b]))
         owner_a = np.repeat(owners, n_a)
-        for total, found in zip(totals, (owner_a, np.repeat(owners, n_b), owner_a[common_a], owner_a[links_a])):
+        for total, found in zip(sums, (owner_a, np.repeat(owners, n_b), owner_a[common_a], owner_a[links_a])):
             total += np.bincount(found, minlength=n)
         spelled = words.group_texts(a, b, common_a, common_b)
         ends = np.cumsum(n_a + n_b).tolist()
@@ -158,7 +182,7 @@ def align_batch(batch: pa.RecordBatch, words: Vocabularies, number: int) -> pa.T
     owners, pairs = np.divmod(keys, size_a * size_b)
     if broken:
         # Such a document has no tokens at all, so the other parts of its text don't count either.
-        totals[:, [*broken]] = 0
+        sums[:, [*broken]] = 0
         whole = ~np.isin(owners, [*broken])
         owners, pairs, times = owners[whole], pairs[whole], times[whole]
     known, places, docs = np.unique(pairs, return_inverse=True, return_counts=True)
@@ -170,7 +194,7 @@ def align_batch(batch: pa.RecordBatch, words: Vocabularies, number: int) -> pa.T
     cut = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
     once = np.append(0, np.full(n, len(known)))
     hashes = ["" if i in broken or i not in digests else digests[i].hexdigest() for i in range(n)]
-    columns = [batch.column("doc_id"), *totals, hashes, np.full(n, number), cut(steps.astype(np.int32), starts),
+    columns = [batch.column("doc_id"), *sums, hashes, np.full(n, number), cut(steps.astype(np.int32), starts),
                cut(times, starts), cut(known, once), cut(docs.astype(np.int32), once)]
     return pa.table(columns, [c.split()[0] for c in ALIGNED.split(", ")])
 
