@@ -9,6 +9,8 @@ with no Python in the per-row path.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
+from decimal import Decimal
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -95,17 +97,28 @@ def sum_quantities(quantities: Column) -> Column:
     )
 
 
-def sum_counts(quantities: Column) -> Column:
-    """Sum of to_count over an array of raw quantity fields (0 if empty or null).
+def within_long(total: Column) -> Column:
+    """A whole number of any size as a 64-bit one; beyond its range the nearest that fits."""
+    low, high = (F.lit(Decimal(bound)) for bound in (-(2**63), 2**63 - 1))
+    return F.least(F.greatest(total, low), high).cast("bigint")
 
-    A sum beyond the range of a 64-bit number is no real count and gives 0.
+
+def sum_whole(column: str) -> Column:
+    """The sum of a whole-number column over a group, exact at any size, as ``decimal(38,0)``."""
+    return F.sum(F.col(column).cast("decimal(28,0)")).cast("decimal(38,0)")
+
+
+def sum_counts(values: Column, quantity: Callable[[Column], Column] = lambda value: value) -> Column:
+    """Sum of to_count over an array (0 if empty or null); ``quantity`` gets the raw quantity of an element.
+
+    A sum beyond the range of a 64-bit number gives the nearest that fits.
     """
-    total = F.aggregate(
-        F.coalesce(quantities, F.array().cast("array<string>")),
-        F.lit(0).cast("bigint"),
-        lambda acc, q: F.try_add(acc, to_count(q)),
+    quick = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: F.try_add(acc, to_count(quantity(v))))
+    # Only sums that do not fit are computed again, in decimals.
+    exact = F.aggregate(
+        values, F.lit(0).cast("decimal(38,0)"), lambda acc, v: (acc + to_count(quantity(v))).cast("decimal(38,0)")
     )
-    return F.coalesce(total, F.lit(0).cast("bigint"))
+    return F.when(values.isNull(), F.lit(0).cast("bigint")).otherwise(F.coalesce(quick, within_long(exact)))
 
 
 def hour_of(raw: Column) -> Column:

@@ -10,7 +10,7 @@ versions AS (
 ),
 result AS (
 SELECT feed_seq, incident_code, CAST(version AS INTEGER) AS version, received_at AS valid_from, valid_to,
-       CASE WHEN version = 1 THEN [] ELSE list_filter([
+       CASE WHEN version > 1 THEN list_filter([
          CASE WHEN occurred_at IS DISTINCT FROM occurred_was THEN 'occurred_at' END,
          CASE WHEN locality IS DISTINCT FROM locality_was THEN 'locality' END,
          CASE WHEN incident_type IS DISTINCT FROM type_was THEN 'incident_type' END,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.parse import hour_of, sum_counts
+from crashlens.functions.parse import hour_of, sum_counts, sum_whole, within_long
 from crashlens.functions.text import fold_label
 from crashlens.operators.features import party_slots
 from crashlens.operators.relational import count_by, rank_report, sort_report, union_all
@@ -26,7 +26,7 @@ def locality_report(rows: DataFrame) -> DataFrame:
     )
     agg = per_row.groupBy("locality").agg(
         F.count(F.lit(1)).alias("incident_count"),
-        F.sum("row_total").cast("bigint").alias("total_involved"),
+        within_long(sum_whole("row_total")).alias("total_involved"),
     )
     return sort_report(agg, "incident_count", "locality")
 
@@ -34,7 +34,7 @@ def locality_report(rows: DataFrame) -> DataFrame:
 def vehicle_report(rows: DataFrame) -> DataFrame:
     """Summed party weights per cleaned vehicle type, over all party slots."""
     slots = party_slots(rows)
-    agg = slots.groupBy("vehicle_type").agg(F.sum("weight").cast("bigint").alias("unit_count"))
+    agg = slots.groupBy("vehicle_type").agg(within_long(sum_whole("weight")).alias("unit_count"))
     return sort_report(agg, "unit_count", "vehicle_type")
 
 
@@ -141,7 +141,7 @@ def label_variants(locality: DataFrame, vehicle: DataFrame, weather: DataFrame)
     grouped = labels.groupBy("kind", fold_label(F.col("label")).alias("normalized")).agg(
         F.count(F.lit(1)).cast("int").alias("variants"),
         F.array_sort(F.collect_list("label")).alias("labels"),
-        F.sum("measure").cast("bigint").alias("measure"),
+        within_long(sum_whole("measure")).alias("measure"),
     )
     return grouped.where(F.col("variants") >= 2)
 
@@ -162,7 +162,7 @@ def vehicle_by_hour(rows: DataFrame) -> DataFrame:
     )
     slots = party_slots(with_hour, keep=["hour"])
     return slots.groupBy("vehicle_type", "hour").agg(
-        F.sum("weight").cast("bigint").alias("unit_count"), F.count(F.lit(1)).alias("slots")
+        within_long(sum_whole("weight")).alias("unit_count"), F.count(F.lit(1)).alias("slots")
     )
 
 

@@ -35,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.parse import to_count, to_quantity
+from crashlens.functions.parse import sum_counts, sum_whole, to_count, to_quantity, within_long
 from crashlens.functions.text import fold_label, strip_space
 
 FEED_SCHEMA = (
@@ -67,12 +67,8 @@ def _no_parties() -> Column:
 
 
 def party_count_total(parties: Column) -> Column:
-    """Whole count of involved parties: sum of each quantity's truncated value."""
-    return F.aggregate(
-        F.coalesce(parties, _no_parties()),
-        F.lit(0).cast("bigint"),
-        lambda acc, p: acc + to_count(p["quantity"]),
-    )
+    """Whole count of involved parties: sum of each quantity's truncated value, or the nearest number that fits 64 bits."""
+    return sum_counts(parties, lambda p: p["quantity"])
 
 
 def party_decimal_total(parties: Column) -> Column:
@@ -166,7 +162,7 @@ def report_from_incidents(incidents: DataFrame, name: str) -> DataFrame:
     """A live report computed directly from a table of current incidents."""
     spec = REPORTS[name]
     rows = spec.rows(incidents)
-    sums = [F.sum(c).cast("bigint").alias(c) for c in (spec.count, *spec.measures)]
+    sums = [within_long(sum_whole(c)).alias(c) for c in (spec.count, *spec.measures)]
     return rows.groupBy(*spec.keys).agg(*sums)
 
 
@@ -246,13 +242,11 @@ class FeedJob:
                 value_cols = (spec.count, *spec.measures)
                 rows = spec.rows(changed)
                 if previous is not None:
-                    old_rows = spec.rows(previous).select(
-                        *spec.keys, *[(-F.col(c)).alias(c) for c in value_cols]
-                    )
+                    minus = [(-F.col(c).cast("decimal(20,0)")).alias(c) for c in value_cols]
+                    old_rows = spec.rows(previous).select(*spec.keys, *minus)
                     rows = rows.unionByName(old_rows)
-                deltas = rows.groupBy(*spec.keys).agg(
-                    *[F.sum(c).cast("bigint").alias(c) for c in value_cols]
-                )
+                # Deltas keep sums of any size; only a report's final figures must fit 64 bits.
+                deltas = rows.groupBy(*spec.keys).agg(*[sum_whole(c).alias(c) for c in value_cols])
                 self._write_partition(deltas, self.report_path(name), batch_id)
         finally:
             changed.unpersist()
@@ -320,7 +314,7 @@ class FeedJob:
             return
         folder = f"{self.target}/snapshots/{last}-{uuid.uuid4().hex[:12]}"
         for name in self.reports:
-            self.report(name).write.parquet(f"{folder}/reports/{name}")
+            self._sums(name).write.parquet(f"{folder}/reports/{name}")
         self.current().write.parquet(f"{folder}/incidents")
 
     # -- reading the results -------------------------------------------------
@@ -332,16 +326,23 @@ class FeedJob:
             return self.spark.createDataFrame([], CURRENT_SCHEMA)
         return latest(history, "incident_code").select(*CURRENT_COLUMNS)
 
-    def report(self, name: str) -> DataFrame:
-        """A live report: the sum of its deltas, groups with no incidents left out."""
+    def _sums(self, name: str) -> DataFrame | None:
+        """The sum of a report's deltas in numbers of any size, groups with no incidents left out."""
         spec = REPORTS[name]
-        value_cols = (spec.count, *spec.measures)
         deltas = self._history(f"reports/{name}")
         if deltas is None:
-            return report_from_incidents(self.spark.createDataFrame([], CURRENT_SCHEMA), name)
-        summed = deltas.groupBy(*spec.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in value_cols])
+            return None
+        summed = deltas.groupBy(*spec.keys).agg(*[sum_whole(c).alias(c) for c in (spec.count, *spec.measures)])
         return summed.where(F.col(spec.count) > 0)
 
+    def report(self, name: str) -> DataFrame:
+        """A live report over the current incidents."""
+        spec = REPORTS[name]
+        sums = self._sums(name)
+        if sums is None:
+            return report_from_incidents(self.spark.createDataFrame([], CURRENT_SCHEMA), name)
+        return sums.select(*spec.keys, *[within_long(F.col(c)).alias(c) for c in (spec.count, *spec.measures)])
+
     def entries(self) -> DataFrame:
         """The current incidents and the locality, vehicle and weather reports as one table of entries."""
         none = F.lit(None).cast("bigint")
@@ -541,7 +542,7 @@ def incident_history(feed: DataFrame) -> DataFrame:
         "feed_seq",
         (F.col("earlier") + F.col("place")).cast("int").alias("version"),
         F.coalesce("next", "first_after").alias("valid_to"),
-        F.array_compact(F.array(*differs)).alias("changed"),
+        F.when(F.col("earlier") + F.col("place") > 1, F.array_compact(F.array(*differs))).alias("changed"),
     )
     return messages.join(versions, "feed_seq").select(
         "feed_seq", "incident_code", "version", F.col("received_at").alias("valid_from"), "valid_to", "changed", *VERSIONED

@@ -214,4 +214,4 @@ def test_counts_beyond_64_bits_do_not_stop_a_job(spark):
     from crashlens.functions.parse import sum_counts
 
     row = spark.createDataFrame([(["9e18", "9e18"],), (["2", "3"],)], "q array<string>")
-    assert [r[0] for r in row.select(sum_counts(F.col("q"))).collect()] == [0, 5]
+    assert [r[0] for r in row.select(sum_counts(F.col("q"))).collect()] == [2**63 - 1, 5]

@@ -10,6 +10,7 @@ import pytest
 
 from compare import assert_same
 from crashlens import oracles
+from crashlens.plans.reports import locality_report, vehicle_report
 from crashlens.streaming.feed import (
     FeedJob,
     clean_feed_incidents,
@@ -136,3 +137,32 @@ def test_history_gives_the_incidents_of_a_past_moment(spark, odd):
     past = incidents_as_of(incident_history(feed), moment).select("incident_code", "feed_seq")
     then = current_versions(feed.where(feed.received_at <= moment)).select("incident_code", "feed_seq")
     assert sorted(past.collect(), key=repr) == sorted(then.collect(), key=repr)
+
+
+def test_totals_beyond_64_bits_stop_neither_feed_nor_reports(spark, scratch):
+    """Made-up messages with absurd quantities; the feed goes on, and a correction puts the totals right."""
+    landing, target = os.path.join(scratch, "huge"), os.path.join(scratch, "huge-feed")
+    at = "timestamp_ntz'2025-03-01 10:00:00'"
+    message = "SELECT {seq}L feed_seq, '{code}' incident_code, {at} occurred_at, {at} received_at, 'Centro' locality, "
+    message += "'Choque' incident_type, transform(array({q}), q -> struct('Bus' AS party_type, q AS quantity)) parties, 'Seco' weather, '' remarks"
+    batches = [[(1, "a", "'9e18', '9e18'"), (2, "b", "'9e18'")], [(3, "c", "'2'")], [(4, "a", "'1'"), (5, "b", "'1'")]]
+    job = FeedJob(spark, landing, target)
+    totals = []
+    for batch in batches:
+        for seq, code, q in batch:
+            spark.sql(message.format(seq=seq, code=code, at=at, q=q)).write.mode("append").parquet(landing)
+        job.run()
+        totals.append((job.report("locality").first().total_involved, job.report("vehicle").first().unit_count))
+        if len(totals) == 2:
+            job.compact()
+    assert totals[:2] == [(2**63 - 1, 2**63 - 1)] * 2
+    assert totals[2][1] == 4
+
+
+def test_report_totals_beyond_64_bits(spark):
+    rows = spark.createDataFrame(
+        [(1, i, "Centro", ["Bus"], ["9e18"]) for i in range(3)],
+        "file_id bigint, line_no bigint, locality string, party_types array<string>, quantities array<string>",
+    )
+    assert locality_report(rows).first().total_involved == 2**63 - 1
+    assert vehicle_report(rows).first().unit_count == 2**63 - 1
