@@ -22,10 +22,12 @@ from crashlens.operators.features import party_slots as _party_slots
 from crashlens.plans import ingest as I
 from crashlens.plans import reports as R
 from crashlens.plans import requests as Q
+from crashlens.plans.monthly_loads import figures_by_version, load_months
 from crashlens.plans.segmentation import Segmentation
 from crashlens.plans.segmentation import relative_inertia as _relative_inertia
 from crashlens.plans.segmentation import suggest_k as _suggest_k
 from crashlens.session import run_dir, table_dir
+from crashlens.sources.versions import VersionedTable
 
 log = logging.getLogger("crashlens")
 
@@ -81,6 +83,14 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff=None) -> DataFra
     return I.ingest_new_files(src, bounds["last"], target)
 
 
+def incident_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the incident table in one version per month of landing, and compare their figures by locality."""
+    src = _source(spark, data_dir)
+    table = VersionedTable(spark, src.table("monthly_incidents"))
+    load_months(_stored_rows(src), src.files, table)
+    return figures_by_version(table)
+
+
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every header column of every landed file."""
     from crashlens.sources.exports import column_roles as roles

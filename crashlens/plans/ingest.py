@@ -20,6 +20,7 @@ from crashlens.operators.features import clean_incidents
 from crashlens.operators.relational import join_lookup
 from crashlens.session import input_fingerprint, run_dir, stored_table, table_dir
 from crashlens.sources import exports as X
+from crashlens.sources.versions import VersionedTable
 
 INGEST_SCHEMA = (
     "file_id bigint, line_no bigint, incident_date string, incident_time string, "
@@ -117,14 +118,16 @@ class ExportSource:
         return write_table(df, run_dir(self.spark, name))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing a previous version, and read it back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the new version of the table at ``path`` and read it back.
 
-    Reading the written table back cuts the lineage: later jobs start from
+    Readers of an earlier version keep it, and a run that stops midway leaves it
+    in force.  Reading the table back cuts the lineage: later jobs start from
     the stored files, not from a recomputation of the whole plan.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    table = VersionedTable(df.sparkSession, path)
+    table.replace(df)
+    return table.read()
 
 
 def ingest(src: ExportSource) -> DataFrame:
