@@ -66,6 +66,27 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ingest(_source(spark, data_dir))
 
 
+#: Roles of header names that some city systems use.
+LANDED_ROLES = {
+    "dia": "date", "momento": "time", "zona": "locality", "actor": "party_type", "unidades": "quantity", "cielo": "weather"
+}
+
+
+def ingest_landed_folder(
+    spark: SparkSession, data_dir: str, roles: dict[str, str] | None = None, id_pattern: str | None = None
+) -> DataFrame:
+    """Load a folder of raw delimited files into the incident table, and publish its three reports.
+
+    ``roles`` maps header names to roles, by default LANDED_ROLES.  ``id_pattern``
+    finds a file's number in its path; without it, files are numbered by a hash.
+    """
+    src = I.ExportSource.from_landed_records(spark, data_dir, LANDED_ROLES if roles is None else roles, id_pattern)
+    rows = I.ingest(src)
+    for name, report in (("locality", R.locality_report), ("vehicle", R.vehicle_report), ("weather", R.weather_report)):
+        I.write_table(report(rows), src.table(f"reports/{name}_report"))
+    return rows
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Incrementally ingest files landed up to ``cutoff`` (default: all landed files).
 
@@ -114,7 +135,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _source(spark, data_dir)
     rows = _stored_rows(src)
     clean = I.build_clean_table(src)
-    return I.export_profile(src.files, src.layouts, rows, clean, src.malformed)
+    return I.export_profile(src.files, src.layouts, rows, clean, I.stored_malformed(src))
 
 
 def parse_quantities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ the quarantine of skipped lines and the clean incident table.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,6 +38,10 @@ class ExportSource:
     lines_path: str
     files_path: str
     key: str | None = None
+    #: Roles of header names that the usual rules do not know.
+    roles: dict[str, str] | None = None
+    #: How files are numbered, if not by their table.
+    numbering: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "ExportSource":
@@ -62,6 +68,22 @@ class ExportSource:
         files, lines = read_landed_files(spark, path, glob)
         return cls.from_frames(files, lines, path)
 
+    @classmethod
+    def from_landed_records(
+        cls, spark: SparkSession, path: str, roles: dict[str, str] | None = None, id_pattern: str | None = None
+    ) -> "ExportSource":
+        """A source over raw delimited files below ``path``, whose quoted fields may hold line breaks.
+
+        The records are written as a table once; everything else reads that.
+        """
+        from crashlens.sources.files import read_landed_records
+
+        files, records = read_landed_records(spark, path, id_pattern=id_pattern)
+        records.write.parquet(stored := run_dir(spark, "records"))
+        src = cls.from_frames(files, spark.read.parquet(stored), path)
+        src.roles, src.numbering = roles, id_pattern
+        return src
+
     @property
     def folder(self) -> str:
         """The name under which the jobs keep this source's tables."""
@@ -77,7 +99,7 @@ class ExportSource:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return X.file_layouts(self.lines)
+        return X.file_layouts(self.lines, self.roles)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -92,6 +114,12 @@ class ExportSource:
     def malformed(self) -> DataFrame:
         return X.malformed_rows(self.parsed)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """What became of every line, parsed once per version of the input and kept for reuse."""
+        rules = hashlib.sha1(json.dumps([self.roles, self.numbering], sort_keys=True).encode()).hexdigest()[:8]
+        return self.stored(f"outcomes-{rules}", lambda: X.line_outcomes(self.parsed))
+
     def table(self, name: str) -> str:
         """Folder of a table the jobs keep for this source."""
         return table_dir(self.spark, name, self.folder)
@@ -141,7 +169,7 @@ def ingest(src: ExportSource) -> DataFrame:
 
 def quarantine(src: ExportSource) -> DataFrame:
     """Write the skipped lines with their reasons; a rerun replaces them."""
-    return write_table(src.malformed, src.table("malformed_lines"))
+    return write_table(stored_malformed(src), src.table("malformed_lines"))
 
 
 def publish_clean_table(src: ExportSource) -> DataFrame:
@@ -151,7 +179,12 @@ def publish_clean_table(src: ExportSource) -> DataFrame:
 
 def stored_rows(src: ExportSource) -> DataFrame:
     """The incident rows of this version of the input, parsed once and kept for reuse."""
-    return src.stored("incidents", lambda: src.rows)
+    return X.accepted(src.outcomes)
+
+
+def stored_malformed(src: ExportSource) -> DataFrame:
+    """The skipped lines of this version of the input, from the same parse."""
+    return X.skipped(src.outcomes)
 
 
 def build_clean_table(src: ExportSource) -> DataFrame:

@@ -125,6 +125,14 @@ def _roles(folded: Column) -> Column:
     return F.transform(folded, role)
 
 
+def _overridden(names: Column, roles: Column, overrides: dict[str, str]) -> Column:
+    """Roles with the caller's names first: where a file has such names for a role, only those columns take it."""
+    given = F.transform(names, lambda n: F.coalesce(*(F.when(n == fold_name(F.lit(k)), F.lit(v)) for k, v in overrides.items())))
+    return F.zip_with(
+        given, roles, lambda g, r: F.coalesce(g, F.when(~F.array_contains(F.array_compact(given), r), r))
+    )
+
+
 def _positions(roles: Column, role: str) -> Column:
     """1-based positions of the columns with ``role``, in column order."""
     idx = F.sequence(F.lit(1), F.size(roles))
@@ -136,9 +144,12 @@ def _first(roles: Column, role: str) -> Column:
     return F.when(pos > 0, pos)
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """One row per file with a header line: separator, header names and role positions.
 
+    ``overrides`` gives the roles of header names that the usual rules do not
+    know; case and accents do not matter.
+
     Columns: file_id, separator, names (headers without BOM and surrounding
     white space), roles (role per position, null if none), column_count,
     date_pos, time_pos, locality_pos, weather_pos (1-based or null),
@@ -150,8 +161,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     sep = separator_of(F.col("header_line"))
     names = F.transform(split_fields(F.col("header_line"), sep), strip_space)
     with_names = header.select("file_id", sep.alias("separator"), names.alias("names"))
-    roles = _roles(F.transform(F.col("names"), fold_name))
-    with_roles = with_names.withColumn("roles", roles)
+    folded = F.transform(F.col("names"), fold_name)
+    with_roles = with_names.withColumn("roles", _roles(folded))
+    if overrides:
+        with_roles = with_roles.withColumn("roles", _overridden(folded, F.col("roles"), overrides))
     r = F.col("roles")
     return with_roles.select(
         "file_id",
@@ -224,37 +237,53 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     ).withColumnRenamed("column_count", "header_fields").drop("_text")
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """The incident rows of the accepted lines, with the raw fields of each role.
+def line_outcomes(parsed: DataFrame) -> DataFrame:
+    """Every line after the header: its incident row, or why it was skipped.
 
-    Missing-value tokens become null; other text is kept exactly.  Short
-    lines are padded with nulls; a role the file lacks is null.
+    One table with the columns of ``accepted`` and ``skipped``, so
+    that both come from one parse.  ``reason`` is null for accepted lines.
     """
-    ok = parsed.where(F.col("status").isNull())
-    values = F.col("fields")
+    values, ok = F.col("fields"), F.col("status").isNull()
 
     def at(pos: Column) -> Column:
         return null_token(F.try_element_at(values, pos))
 
-    return ok.select(
+    return parsed.select(
         "file_id",
         "line_no",
-        at(F.col("date_pos")).alias("incident_date"),
-        at(F.col("time_pos")).alias("incident_time"),
-        at(F.col("locality_pos")).alias("locality"),
-        at(F.col("weather_pos")).alias("weather"),
-        F.transform("type_pos", at).alias("party_types"),
-        F.transform("qty_pos", at).alias("quantities"),
+        F.when(ok, at(F.col("date_pos"))).alias("incident_date"),
+        F.when(ok, at(F.col("time_pos"))).alias("incident_time"),
+        F.when(ok, at(F.col("locality_pos"))).alias("locality"),
+        F.when(ok, at(F.col("weather_pos"))).alias("weather"),
+        F.when(ok, F.transform("type_pos", at)).alias("party_types"),
+        F.when(ok, F.transform("qty_pos", at)).alias("quantities"),
+        F.col("status").alias("reason"),
+        F.when(~ok, F.col("field_count")).alias("field_count"),
+        F.when(~ok, F.col("header_fields").cast("int")).alias("header_fields"),
+        F.when(~ok, F.col("line")).alias("line"),
     )
 
 
-def malformed_rows(parsed: DataFrame) -> DataFrame:
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """The incident rows of the accepted lines, with the raw fields of each role.
+
+    Missing-value tokens become null; other text is kept exactly.  Short
+    lines are padded with nulls; a role the file lacks is null.
+    """
+    return outcomes.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
+
+
+def skipped(outcomes: DataFrame) -> DataFrame:
     """The skipped lines with the reason, for quarantine and inspection."""
-    return parsed.where(F.col("status").isNotNull()).select(
-        "file_id",
-        "line_no",
-        F.col("status").alias("reason"),
-        "field_count",
-        F.col("header_fields").cast("int").alias("header_fields"),
-        "line",
-    )
+    rejected = outcomes.where(F.col("reason").isNotNull())
+    return rejected.select("file_id", "line_no", "reason", "field_count", "header_fields", "line")
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """``accepted`` for lines that are only parsed so far."""
+    return accepted(line_outcomes(parsed))
+
+
+def malformed_rows(parsed: DataFrame) -> DataFrame:
+    """``skipped`` for lines that are only parsed so far."""
+    return skipped(line_outcomes(parsed))
