@@ -27,6 +27,7 @@ from crashlens.plans.segmentation import Segmentation
 from crashlens.plans.segmentation import relative_inertia as _relative_inertia
 from crashlens.plans.segmentation import suggest_k as _suggest_k
 from crashlens.session import run_dir, table_dir
+from crashlens.sources.exports import INGEST_COLUMNS
 from crashlens.sources.versions import VersionedTable
 
 log = logging.getLogger("crashlens")
@@ -501,6 +502,43 @@ def surge_alerts(spark: SparkSession, data_dir: str, minimum: int = 2, factor: f
     return alerts(_feed_job(spark, data_dir).report("hourly"), minimum, factor)
 
 
+def risk_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast incidents per locality, day and hour; returns the last 28 days beside what happened.
+
+    The forecast for the 28 days after the data ends is written as a table.
+    """
+    from crashlens.plans import forecast as P
+
+    counts = P.hourly_counts(_feed_job(spark, data_dir).current())
+    counts.write.parquet(kept := run_dir(spark, "hourly-counts"))
+    counts = spark.read.parquet(kept)
+    I.write_table(P.next_forecast(counts), table_dir(spark, "risk_forecast", data_dir))
+    return P.proven_forecast(counts)
+
+
+def incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the register of all incidents in exports and feed, each once.
+
+    Export rows without an incident code are set aside in a table of their own.
+    """
+    from crashlens.plans import register as P
+
+    src = _source(spark, data_dir)
+    rows = src.outcomes.where(F.col("reason").isNull())
+    nameless = rows.where(F.col("incident_code").isNull()).select(*INGEST_COLUMNS)
+    I.write_table(nameless, src.table("incidents_without_code"))
+    found = P.incident_register(P.export_records(rows, src.files), P.feed_records(_feed_job(spark, data_dir).current()))
+    return I.write_table(found, src.table("incident_register"))
+
+
+def segmentation_drift(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """How far each month's feed incidents have moved away from the data behind the segmentation."""
+    from crashlens.plans.drift import segmentation_drift as drift
+    from crashlens.streaming.feed import clean_feed_incidents
+
+    return drift(_segmentation(spark, data_dir), clean_feed_incidents(_feed_job(spark, data_dir).current()), k)
+
+
 # -- dashboard, publishing and serving -------------------------------------------
 
 EXPORT_TABLES = (

@@ -135,6 +135,12 @@ class Segmentation:
             F.col("w").alias("weight"),
         )
 
+    def training_histogram(self) -> DataFrame:
+        """Clean rows per hour and total, kept beside the fitted models as what later data is held against."""
+        total = F.round("total_involved", 6).alias("total")
+        counts = self.points.groupBy("hour", total).agg(F.sum("w").cast("bigint").alias("n"))
+        return stored_table(self.spark, f"{self.store}/histogram", lambda: counts) if self.store else counts
+
     # -- fitting ---------------------------------------------------------
 
     def fit(self, k: int | None = DEFAULT_K) -> KM.KMeansFit:
