@@ -29,11 +29,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NONE = np.iinfo(np.int64).max
 
-#: A worker remembers at most about this many words with their token ids (100 MB), then starts anew.
-REMEMBERED = 400_000
+#: A worker remembers at most about this many words with their token ids (200 MB), then starts anew.
+REMEMBERED = 700_000
 
 #: Characters of new words whose merges are replayed at once.
-REPLAYED = 1 << 21
+REPLAYED = 1 << 22
 
 
 @dataclass

@@ -23,7 +23,7 @@ UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 GAP = re.compile(f"[^{WHITE}][{WHITE}]")
 
 #: Characters that are worked on at once.
-PIECE = 1 << 23
+PIECE = 1 << 24
 
 #: Runs that are copied at once.
 GATHERED = 1 << 18
