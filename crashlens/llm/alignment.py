@@ -155,7 +155,7 @@ def align_batch(batch: pa.RecordBatch, words: Vocabularies, number: int) -> pa.T
     sums = np.zeros((4, n), np.int64)
     digests, broken = {}, set()
     keys, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for owners, texts in pieces(batch.column("text"), BEFORE_SPACE, PIECE):
+    for owners, texts in pieces(batch.column("text"), PIECE, BEFORE_SPACE):
         same, a, n_a, b, n_b = words.encode(texts)
         broken |= {*owners[~same].tolist()}
         owners = owners[same]

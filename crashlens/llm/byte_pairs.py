@@ -29,11 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NONE = np.iinfo(np.int64).max
 
-#: A worker remembers at most about this many words with their token ids (200 MB), then starts anew.
-REMEMBERED = 700_000
-
-#: Characters of new words whose merges are replayed at once.
-REPLAYED = 1 << 22
+#: Characters of text that a worker takes at once.  Of these up to a quarter may be new words whose
+#: merges are replayed together, and a 32nd is how many words it remembers.  More takes less time and
+#: more memory: 850 MB a worker for this number, 350 MB for an eighth of it.
+AT_ONCE = 1 << 25
 
 
 @dataclass
@@ -42,6 +41,7 @@ class MergeTable:
 
     tokens: list[bytes]
     pattern: str = SPLIT_PATTERN
+    at_once: int = AT_ONCE
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> MergeTable:
@@ -192,7 +192,7 @@ class MergeTable:
 
     def learn(self, units: list[str]) -> None:
         """Add the token ids of units that are new, so many at a time that memory stays bounded."""
-        lot = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))) // REPLAYED
+        lot = np.cumsum(np.fromiter(map(len, units), np.int64, len(units))) // (self.at_once // 4)
         cuts = [*np.flatnonzero(np.diff(lot, prepend=-1)).tolist(), len(units)]
         for a, b in zip(cuts, cuts[1:]):
             self.learn_lot(units[a:b])
@@ -212,8 +212,8 @@ class MergeTable:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of every text; none for null."""
         found, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        for owners, piece in pieces(texts):
-            if not hasattr(self, "units") or len(self.units) > REMEMBERED:
+        for owners, piece in pieces(texts, size=self.at_once):
+            if not hasattr(self, "units") or len(self.units) > self.at_once // 32:
                 self.forget()
             seen = len(self.units)
             places, ends = unit_index(piece, self.units)
@@ -243,9 +243,9 @@ class BytePairCodec:
     gives an empty result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
-        tokens = MergeTable.read(path, pattern).tokens
-        self._kept = spark.sparkContext.broadcast({"tokens": tokens, "pattern": pattern})
+    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN, at_once: int = AT_ONCE):
+        tokens = MergeTable.read(path).tokens
+        self._kept = spark.sparkContext.broadcast({"tokens": tokens, "pattern": pattern, "at_once": at_once})
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as an array of integers; null counts as an empty text."""
@@ -271,5 +271,5 @@ class BytePairCodec:
 def merge_table(kept: dict) -> MergeTable:
     """The merge table of a broadcast vocabulary, built once in each process and kept beside it."""
     if "table" not in kept:
-        kept["table"] = MergeTable(kept["tokens"], kept["pattern"])
+        kept["table"] = MergeTable(kept["tokens"], kept["pattern"], kept["at_once"])
     return kept["table"]

@@ -22,9 +22,6 @@ UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Between two units: after the first of these characters.
 GAP = re.compile(f"[^{WHITE}][{WHITE}]")
 
-#: Characters that are worked on at once.
-PIECE = 1 << 24
-
 #: Runs that are copied at once.
 GATHERED = 1 << 18
 
@@ -40,21 +37,21 @@ def distinct(places: np.ndarray) -> np.ndarray:
     return places[np.append(True, places[1:] != places[:-1])[: len(places)]]
 
 
-def pieces(texts: pa.Array, gap: re.Pattern = GAP, size: int | None = None) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """All texts in pieces of about ``size`` characters, PIECE if not given, each with the number of the text behind every part.
+def pieces(texts: pa.Array, size: int, gap: re.Pattern = GAP) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """All texts in pieces of about ``size`` characters, each with the number of the text behind every part.
 
     Short texts share a piece.  Longer ones are cut after the first character of a gap.
     """
-    most, owners, parts, length = size or PIECE, [], [], 0
+    owners, parts, length = [], [], 0
     for i, text in enumerate(texts):
         text, at = text.as_py() or "", 0
         while at < len(text):
-            cut = gap.search(text, at + most) if len(text) - at > most else None
+            cut = gap.search(text, at + size) if len(text) - at > size else None
             end = cut.start() + 1 if cut else len(text)
             owners.append(i)
             parts.append(text[at:end])
             length, at = length + end - at, end
-            if length >= most:
+            if length >= size:
                 yield np.array(owners), parts
                 owners, parts, length = [], [], 0
     if parts:

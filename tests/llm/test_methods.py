@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from crashlens.llm import byte_pairs, chat_format, exact_dedup, line_rules, mixing, ragged, secret_scan, sharding, simhash
+from crashlens.llm import chat_format, exact_dedup, line_rules, mixing, ragged, secret_scan, sharding, simhash
 from crashlens.llm.byte_pairs import SPLIT_PATTERN, MergeTable
 from crashlens.llm.components import components
 from crashlens.llm.rows import LARGE_GROUPS, join_groups, with_row_key
@@ -41,17 +41,14 @@ def test_merge_replay_equals_tiktoken(name):
     assert table.decode(ids).to_pylist() == [(t or "").encode() for t in texts]
 
 
-def test_long_texts_are_encoded_in_pieces(monkeypatch):
+def test_long_texts_are_encoded_in_pieces():
     """However small the pieces and however little is remembered, the ids stay the same."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = pa.array(["one  two\n three " * 40, None, "x" * 300, *made_up_texts(200)])
     expected = MergeTable.read(path).encode(texts)
-    monkeypatch.setattr(ragged, "PIECE", 50)
-    monkeypatch.setattr(byte_pairs, "REPLAYED", 20)
-    monkeypatch.setattr(byte_pairs, "REMEMBERED", 30)
-    sizes = [sum(map(len, parts)) for _, parts in ragged.pieces(texts)]
+    sizes = [sum(map(len, parts)) for _, parts in ragged.pieces(texts, 64)]
     assert len(sizes) > 50 and sum(sizes) == sum(len(t or "") for t in texts.to_pylist())
-    assert MergeTable.read(path).encode(texts) == expected
+    assert MergeTable(MergeTable.read(path).tokens, at_once=64).encode(texts) == expected
 
 
 def test_merges_out_of_order_follow_the_word():
