@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.byte_pairs import BytePairCodec
+from crashlens.llm.byte_pairs import AT_ONCE, BytePairCodec
 from crashlens.llm.exact_dedup import distinct_documents
 from crashlens.llm.jobs import vocabulary
 from crashlens.llm.line_rules import cleaned_documents
@@ -42,8 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, and whether decoding them gives its text again."""
-    codec = BytePairCodec(spark, vocabulary("byte_bpe_multi_50k.tiktoken"))
+    """The token ids of every document, and whether decoding them gives its text again.
+
+    A null text has no ids and counts as an empty one; repeated rows are kept;
+    an empty table gives an empty result.
+    """
+    # Executors still hold memory of the earlier stages, so less text is taken at once.
+    codec = BytePairCodec(spark, vocabulary("byte_bpe_multi_50k.tiktoken"), at_once=AT_ONCE // 8)
     encoded = docs.select("doc_id", "source", "lang", "text", codec.encode(F.col("text")).alias("token_ids"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select(
