@@ -113,6 +113,20 @@ def incident_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures_by_version(table)
 
 
+def summarize_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the files that landed since the last run; the figures of all files, month by month.
+
+    The training sample is put together from the summaries and written as a table.
+    """
+    from crashlens.plans import summaries as P
+
+    src = _source(spark, data_dir)
+    table = VersionedTable(spark, src.table("file_summaries"))
+    P.summarize_new_files(src, table)
+    I.write_table(P.sample_from_summaries(table), src.table("summary_sample"))
+    return P.monthly_figures(table)
+
+
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every header column of every landed file."""
     from crashlens.sources.exports import column_roles as roles
