@@ -31,8 +31,8 @@ NONE = np.iinfo(np.int64).max
 
 #: Characters of text that a worker takes at once.  Of these up to a quarter may be new words whose
 #: merges are replayed together, and a 32nd is how many words it remembers.  More takes less time and
-#: more memory: 850 MB a worker for this number, 350 MB for an eighth of it.
-AT_ONCE = 1 << 25
+#: more memory: 700 MB a worker for this number, 400 MB for a quarter of it.
+AT_ONCE = 1 << 24
 
 
 @dataclass
