@@ -48,7 +48,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     an empty table gives an empty result.
     """
     # Executors still hold memory of the earlier stages, so less text is taken at once.
-    codec = BytePairCodec(spark, vocabulary("byte_bpe_multi_50k.tiktoken"), at_once=AT_ONCE // 8)
+    codec = BytePairCodec(spark, vocabulary("byte_bpe_multi_50k.tiktoken"), at_once=AT_ONCE // 4)
     encoded = docs.select("doc_id", "source", "lang", "text", codec.encode(F.col("text")).alias("token_ids"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select(
