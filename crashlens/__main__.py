@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m crashlens JOB DATA_DIR [--out FOLDER] [--format parquet|csv|json] [--show N]
+    python -m crashlens JOB DATA_DIR [--out FOLDER] [--format parquet|csv|json] [--show N] [--roles NAME=ROLE,...]
 
 The job's result is written to FOLDER in the chosen format, or its first
 rows are shown.  ``python -m crashlens --list`` names every job.
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--roles", help="roles of header names, for jobs that take them: NAME=ROLE,...")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     names = job_names()
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     from crashlens import jobs
 
     spark = SparkSession.builder.appName(f"crashlens-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.data_dir)
+    options = {"roles": dict(pair.split("=", 1) for pair in args.roles.split(","))} if args.roles else {}
+    df = getattr(jobs, args.job)(spark, args.data_dir, **options)
     if args.out:
         writer = df.write.mode("overwrite").format(args.format)
         if args.format == "csv":
