@@ -20,6 +20,7 @@ from crashlens.functions.parse import DEFAULT_K
 from crashlens.operators.features import hourly_profile as _hourly_profile
 from crashlens.operators.features import party_slots as _party_slots
 from crashlens.plans import ingest as I
+from crashlens.plans import prevention
 from crashlens.plans import reports as R
 from crashlens.plans import requests as Q
 from crashlens.plans.monthly_loads import figures_by_version, load_months
@@ -118,13 +119,13 @@ def summarize_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The training sample is put together from the summaries and written as a table.
     """
-    from crashlens.plans import summaries as P
+    from crashlens.plans import summaries
 
     src = _source(spark, data_dir)
     table = VersionedTable(spark, src.table("file_summaries"))
-    P.summarize_new_files(src, table)
-    I.write_table(P.sample_from_summaries(table), src.table("summary_sample"))
-    return P.monthly_figures(table)
+    summaries.summarize_new_files(src, table)
+    I.write_table(summaries.sample_from_summaries(table), src.table("summary_sample"))
+    return summaries.monthly_figures(table)
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,13 +522,13 @@ def risk_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The forecast for the 28 days after the data ends is written as a table.
     """
-    from crashlens.plans import forecast as P
+    from crashlens.plans import forecast
 
-    counts = P.hourly_counts(_feed_job(spark, data_dir).current())
+    counts = forecast.hourly_counts(_feed_job(spark, data_dir).current())
     counts.write.parquet(kept := run_dir(spark, "hourly-counts"))
     counts = spark.read.parquet(kept)
-    I.write_table(P.next_forecast(counts), table_dir(spark, "risk_forecast", data_dir))
-    return P.proven_forecast(counts)
+    I.write_table(forecast.next_forecast(counts), table_dir(spark, "risk_forecast", data_dir))
+    return forecast.proven_forecast(counts)
 
 
 def incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,13 +536,13 @@ def incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Export rows without an incident code are set aside in a table of their own.
     """
-    from crashlens.plans import register as P
+    from crashlens.plans import register
 
     src = _source(spark, data_dir)
     rows = src.outcomes.where(F.col("reason").isNull())
     nameless = rows.where(F.col("incident_code").isNull()).select(*INGEST_COLUMNS)
     I.write_table(nameless, src.table("incidents_without_code"))
-    found = P.incident_register(P.export_records(rows, src.files), P.feed_records(_feed_job(spark, data_dir).current()))
+    found = register.incident_register(register.export_records(rows, src.files), register.feed_records(_feed_job(spark, data_dir).current()))
     return I.write_table(found, src.table("incident_register"))
 
 
@@ -553,6 +554,52 @@ def segmentation_drift(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
     return drift(_segmentation(spark, data_dir), clean_feed_incidents(_feed_job(spark, data_dir).current()), k)
 
 
+def online_segmentation(spark: SparkSession, data_dir: str, fade: float = 0.9) -> DataFrame:
+    """The centres of the segmentation after every week of the feed, with older incidents fading."""
+    from crashlens.streaming.feed import job_folder
+    from crashlens.streaming.online import OnlineSegmentation
+
+    base = _segmentation(spark, data_dir)
+    if not base.distinct_points:
+        return OnlineSegmentation(spark, _feed_path(data_dir), run_dir(spark, "online"), base).weeks()
+    root = table_dir(spark, f"online-{_source(spark, data_dir).fingerprint}-{fade}", data_dir)
+    job = OnlineSegmentation(spark, _feed_path(data_dir), job_folder(spark, _feed_path(data_dir), root), base, fade)
+    job.run()
+    return job.weeks()
+
+
+# -- help and prevention -----------------------------------------------------------
+
+
+def emergency_unit_demand(spark: SparkSession, data_dir: str, service_minutes: int = 60, coverage: int = 95) -> DataFrame:
+    """Emergency units that each locality needs at each hour of the day."""
+    return prevention.emergency_unit_demand(_feed_job(spark, data_dir).current(), service_minutes, coverage)
+
+
+def party_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of road users meet in which kinds of incident, and how much more often than chance."""
+    return prevention.party_conflicts(_feed_job(spark, data_dir).current())
+
+
+def suspected_double_reports(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+    """Write and return incidents that were probably reported several times.
+
+    The current incidents with one report of each such group are written as a table.
+    """
+    current = _feed_job(spark, data_dir).current()
+    doubles = I.write_table(prevention.suspected_double_reports(current, minutes), table_dir(spark, "double_reports", data_dir))
+    I.write_table(prevention.without_double_reports(current, doubles), table_dir(spark, "single_reports", data_dir))
+    return doubles
+
+
+def dangerous_road_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretch of every road with the most incidents; rows with an unreadable address are set aside in a table."""
+    src = _source(spark, data_dir)
+    rows = prevention.located(src.outcomes.where(F.col("reason").isNull()))
+    I.write_table(rows.where(F.col("road").isNull()).select(*INGEST_COLUMNS, "address"), src.table("unreadable_addresses"))
+    return prevention.dangerous_road_stretches(rows)
+
+
 # -- dashboard, publishing and serving -------------------------------------------
 
 EXPORT_TABLES = (

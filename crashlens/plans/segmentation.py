@@ -509,7 +509,7 @@ class Segmentation:
             if changed == 0 or it >= FIXED_MAX_ITER:
                 break
             new = [
-                (_round6(per[i][1] / per[i][0]), _round6(per[i][2] / per[i][0])) if i in per else centres[i]
+                (round_half_up(per[i][1] / per[i][0]), round_half_up(per[i][2] / per[i][0])) if i in per else centres[i]
                 for i in range(len(centres))
             ]
             prev, centres = centres, new
@@ -547,7 +547,7 @@ class Segmentation:
             self.points.unpersist()
 
 
-def _round6(v: float) -> float:
+def round_half_up(v: float) -> float:
     """Round half up at 6 decimals on the shortest decimal form, as Spark's round does."""
     return float(Decimal(repr(v)).quantize(Decimal("1e-6"), rounding=ROUND_HALF_UP))
 

@@ -50,8 +50,8 @@ DATE, TIME, LOCALITY, QUANTITY, PARTY_TYPE, WEATHER = (
     "weather",
 )
 
-# Headers of the incident's code and type.
-CODE_HEADER, KIND_HEADER = "codigo incidente", "tipo incidente"
+# Headers of the incident's code, type and address.
+CODE_HEADER, KIND_HEADER, ADDRESS_HEADER = "codigo incidente", "tipo incidente", "direccion"
 
 # Skip reasons, checked in this order.
 BLANK, REPEATED_HEADER, TOO_MANY_FIELDS = "blank", "repeated_header", "too_many_fields"
@@ -155,8 +155,8 @@ def file_layouts(lines: DataFrame, overrides: dict[str, str] | None = None) -> D
 
     Columns: file_id, separator, names (headers without BOM and surrounding
     white space), roles (role per position, null if none), column_count,
-    date_pos, time_pos, locality_pos, weather_pos, code_pos, kind_pos (the
-    incident's code and type; 1-based or null),
+    date_pos, time_pos, locality_pos, weather_pos, code_pos, kind_pos and
+    address_pos (the incident's code, type and address; 1-based or null),
     type_pos and qty_pos (arrays of 1-based positions, in slot order).
     """
     header = lines.where(F.col("line_no") == 1).select(
@@ -182,6 +182,7 @@ def file_layouts(lines: DataFrame, overrides: dict[str, str] | None = None) -> D
         _first(r, WEATHER).alias("weather_pos"),
         _first(folded, CODE_HEADER).alias("code_pos"),
         _first(folded, KIND_HEADER).alias("kind_pos"),
+        _first(folded, ADDRESS_HEADER).alias("address_pos"),
         _positions(r, PARTY_TYPE).alias("type_pos"),
         _positions(r, QUANTITY).alias("qty_pos"),
     )
@@ -247,7 +248,7 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
     """Every line after the header: its incident row, or why it was skipped.
 
     One table with the columns of ``accepted`` and ``skipped``, so that both
-    come from one parse, and the incident's code and type.  ``reason`` is null
+    come from one parse, and the incident's code, type and address.  ``reason`` is null
     for accepted lines.
     """
     values, ok = F.col("fields"), F.col("status").isNull()
@@ -266,6 +267,7 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
         F.when(ok, F.transform("qty_pos", at)).alias("quantities"),
         F.when(ok, at(F.col("code_pos"))).alias("incident_code"),
         F.when(ok, at(F.col("kind_pos"))).alias("incident_type"),
+        F.when(ok, at(F.col("address_pos"))).alias("address"),
         F.col("status").alias("reason"),
         F.when(~ok, F.col("field_count")).alias("field_count"),
         F.when(~ok, F.col("header_fields").cast("int")).alias("header_fields"),

@@ -181,6 +181,29 @@ def clean_feed_incidents(incidents: DataFrame) -> DataFrame:
 # -- the streaming job ---------------------------------------------------------
 
 
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The messages of a feed folder or file as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, name = _split_file(spark, source)
+    if name is not None:
+        # A single file: stream its folder, restricted to that file name.
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch as its own partition, replacing those of an earlier try."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 @dataclass
 class FeedJob:
     """Maintains current incidents and live reports from the feed, in ``target``.
@@ -203,14 +226,7 @@ class FeedJob:
         return f"{self.target}/reports/{name}"
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        folder, name = _split_file(self.spark, self.source)
-        if name is not None:
-            # A single file: stream its folder, restricted to that file name.
-            reader = reader.option("pathGlobFilter", name)
-        return reader.parquet(folder)
+        return feed_stream(self.spark, self.source, self.max_files_per_trigger)
 
     def run(self) -> None:
         """Process every message available now, then stop; resumes from the checkpoint."""
@@ -232,7 +248,7 @@ class FeedJob:
         # Store the changed incidents first and continue from the stored
         # copy: the stateful batch is computed once, and a replay of this
         # batch id rewrites the same partition.
-        self._write_partition(batch.select(*CURRENT_COLUMNS), self.changes_path, batch_id)
+        write_batch(batch.select(*CURRENT_COLUMNS), self.changes_path, batch_id)
         stored = spark.read.parquet(self.changes_path)
         changed = stored.where(F.col("batch_id") == F.lit(batch_id)).select(*CURRENT_COLUMNS).persist()
         previous = self._previous_versions(self._history("incidents"), changed, batch_id)
@@ -247,22 +263,12 @@ class FeedJob:
                     rows = rows.unionByName(old_rows)
                 # Deltas keep sums of any size; only a report's final figures must fit 64 bits.
                 deltas = rows.groupBy(*spec.keys).agg(*[sum_whole(c).alias(c) for c in value_cols])
-                self._write_partition(deltas, self.report_path(name), batch_id)
+                write_batch(deltas, self.report_path(name), batch_id)
         finally:
             changed.unpersist()
             if previous is not None:
                 previous.unpersist()
 
-    @staticmethod
-    def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
     def _previous_versions(
         self, history: DataFrame, changed: DataFrame, batch_id: int
     ) -> DataFrame | None:
