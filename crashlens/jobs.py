@@ -511,10 +511,18 @@ def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surge_alerts(spark: SparkSession, data_dir: str, minimum: int = 2, factor: float = 3.0) -> DataFrame:
-    """Hours with far more incidents in a locality than it usually has at that time of day."""
+    """Hours with far more incidents in a locality than it usually has at that time of day.
+
+    Each run takes in the messages that have arrived and updates a log of
+    alerts, which tells when each was raised and withdrawn.  Returns those in force.
+    """
+    from crashlens.streaming.feed import record_alerts
     from crashlens.streaming.feed import surge_alerts as alerts
 
-    return alerts(_feed_job(spark, data_dir).report("hourly"), minimum, factor)
+    found = alerts(_feed_job(spark, data_dir).report("hourly"), minimum, factor)
+    log = VersionedTable(spark, table_dir(spark, f"surge_alerts-{minimum}-{factor}", data_dir))
+    in_force = record_alerts(found, log).where(F.col("withdrawn_at").isNull())
+    return in_force.select("window_start", "locality", "incident_count", "expected")
 
 
 def risk_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

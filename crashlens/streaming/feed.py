@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parse import sum_counts, sum_whole, to_count, to_quantity, within_long
 from crashlens.functions.text import fold_label, strip_space
+from crashlens.sources.versions import VersionedTable
 
 FEED_SCHEMA = (
     "feed_seq bigint, incident_code string, occurred_at timestamp_ntz, "
@@ -584,3 +585,34 @@ def surge_alerts(hourly: DataFrame, minimum: int = 2, factor: float = 3.0, days:
         .where((F.col("incident_count") >= minimum) & (F.col("incident_count") > factor * F.col("expected")))
         .select("window_start", "locality", "incident_count", "expected")
     )
+
+
+ALERT = ("window_start", "locality")
+
+
+def record_alerts(alerts: DataFrame, log: VersionedTable) -> DataFrame:
+    """Bring the stored alerts up to date: each with the time it was raised and, if it no longer holds, withdrawn.
+
+    An alert that still holds keeps its times and takes the latest figures, so
+    a reader of the log sees each alert once per time that it is raised.  The log
+    changes in one step; a run that stops midway is simply repeated.
+    """
+    now = F.current_timestamp()
+    stored = log.read()
+    figures = [F.col(c) for c in ("incident_count", "expected")]
+    if stored is None:
+        log.replace(alerts.select(*ALERT, *figures, now.alias("raised_at"), F.lit(None).cast("timestamp").alias("withdrawn_at")))
+        return log.read()
+    standing = stored.where(F.col("withdrawn_at").isNull())
+    was = standing.select(*ALERT, F.struct("incident_count", "expected", "raised_at").alias("was"))
+    both = alerts.select(*ALERT, F.struct(*figures).alias("is")).join(was, list(ALERT), "full")
+    last = F.coalesce("is", F.struct("was.incident_count", "was.expected"))
+    found = both.select(
+        *ALERT,
+        last["incident_count"].alias("incident_count"),
+        last["expected"].alias("expected"),
+        F.coalesce("was.raised_at", now).alias("raised_at"),
+        F.when(F.col("is").isNull(), now).alias("withdrawn_at"),
+    )
+    log.replace(stored.where(F.col("withdrawn_at").isNotNull()).unionByName(found))
+    return log.read()

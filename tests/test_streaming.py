@@ -3,6 +3,7 @@ redeliveries arriving in any order, and restarts from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from compare import assert_same
 from crashlens import oracles
 from crashlens.plans.reports import locality_report, vehicle_report
+from crashlens.sources.versions import VersionedTable
 from crashlens.streaming.feed import (
     FeedJob,
     clean_feed_incidents,
@@ -19,6 +21,7 @@ from crashlens.streaming.feed import (
     incidents_as_of,
     job_folder,
     read_feed,
+    record_alerts,
 )
 
 
@@ -166,3 +169,22 @@ def test_report_totals_beyond_64_bits(spark):
     )
     assert locality_report(rows).first().total_involved == 2**63 - 1
     assert vehicle_report(rows).first().unit_count == 2**63 - 1
+
+
+def test_alerts_are_raised_once_and_withdrawn(spark, scratch):
+    log = VersionedTable(spark, f"{scratch}/alerts")
+    schema = "window_start timestamp_ntz, locality string, incident_count bigint, expected double"
+    nine, ten = dt.datetime(2024, 5, 6, 9), dt.datetime(2024, 5, 6, 10)
+
+    def record(*rows):
+        found = record_alerts(spark.createDataFrame(rows, schema), log).collect()
+        return {(r.window_start.hour, r.incident_count, r.raised_at, r.withdrawn_at is None) for r in found}
+
+    ((_, _, raised, _),) = first = record((nine, "norte", 3, 0.5))
+    assert first == {(9, 3, raised, True)}
+    both = record((nine, "norte", 4, 0.5), (ten, "norte", 2, 0.0))
+    assert {a[:2] + a[3:] for a in both} == {(9, 4, True), (10, 2, True)} and (9, 4, raised, True) in both
+    # The first is withdrawn, and later raised again as a new alert.
+    assert (9, 4, raised, False) in record((ten, "norte", 2, 0.0))
+    again = record((nine, "norte", 5, 0.5), (ten, "norte", 2, 0.0))
+    assert len(again) == 3 and (9, 4, raised, False) in again and record((nine, "norte", 5, 0.5), (ten, "norte", 2, 0.0)) == again
