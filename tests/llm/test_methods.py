@@ -219,6 +219,36 @@ def test_a_large_group_takes_no_more_shards_than_it_needs(spark):
     assert all(len({r.shard for r in rows if r.doc_id // 2 == k}) == 1 for k in range(400, 550))
 
 
+def test_labels_spread_along_links_that_are_no_cliques(spark):
+    """40 rings of 25 groups; neighbours in a ring share a passage, and a few passages join two rings."""
+    n, ring, shards = 1000, 25, 5
+    pairs = [(i, i // ring * ring + (i + 1) % ring) for i in range(n)] + [(i, (i + ring) % n) for i in range(0, n, 3 * ring)]
+    links = [(str(i), k) for k, pair in enumerate(pairs) for i in pair]
+    start = {str(i): random.Random(i).randrange(shards) for i in range(n)}
+    groups = spark.createDataFrame([(d, 1, s) for d, s in start.items()], "digest string, copies bigint, label int")
+    found = sharding.propagate(groups, spark.createDataFrame(links, "digest string, passage bigint"), [n // shards] * shards)
+    labels = {r.digest: r.label for r in found.collect()}
+    cut = lambda label: sum(label[str(a)] != label[str(b)] for a, b in pairs)
+    assert labels.keys() == start.keys() and cut(labels) < 0.5 * cut(start)
+    assert max(Counter(labels.values()).values()) < 1.15 * n / shards
+
+
+def test_documents_with_a_long_line_in_common_share_a_shard(spark):
+    line = "this line stands in every document of its family and is long enough to link them: {}"
+    texts = [f"{i}\n{line.format(i // 10)}\n{'x' * (i % 7)}" for i in range(1500)] + [f"single {i}" for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    shard = {r.doc_id: r.shard for r in sharding.assign_shards(docs, 24).collect()}
+    assert set(Counter(shard.values()).values()) == {100}
+    whole = sum(len({shard[i] for i in range(k, k + 10)}) == 1 for k in range(0, 1500, 10))
+    assert whole > 110
+
+
+def test_rows_enter_shards_as_far_as_others_leave_them():
+    # All want to swap places: full shards let everyone in.  Where more want to come than go, some stay out.
+    assert sharding.accepted({(0, 1): 5, (1, 0): 5}, [5, 5]) == [1.0, 1.0]
+    assert sharding.accepted({(0, 0): 4, (1, 0): 8, (0, 1): 2, (1, 1): 2}, [10, 10]) == pytest.approx([0.75, 1.0])
+
+
 def test_templates_that_rewrite_history_are_found():
     turns = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "x<|im_end|>y")]
     plain = chat_format.format_conversation(turns, chat_format.marked_turns)
