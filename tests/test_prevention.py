@@ -98,6 +98,26 @@ def test_double_reports_are_linked_across_midnight_and_through_others(spark):
     assert prevention.suspected_double_reports(rows.limit(0)).collect() == []
 
 
+def test_busy_hours_need_few_links(spark, monkeypatch):
+    """A thousand made-up reports within one stretch of time are two runs, linked once."""
+    counted = []
+
+    def counting(links):
+        counted.append(links.where("a != b").distinct().count())
+        return connected_groups(links)
+
+    monkeypatch.setattr(prevention, "connected_groups", counting)
+    rows = reports(spark, *((f"r{i:04d}", f"2024-05-06 12:{i % 60:02d}:00", "Norte", ["Bus", "Moto"][i == 0 :]) for i in range(1000)))
+    found = prevention.suspected_double_reports(rows).collect()
+    assert {(r.group_code, r.reports) for r in found} == {("r0000", 1000)} and len(found) == 1000
+    assert counted == [1]
+
+
+def test_a_party_type_named_twice_is_no_double_report(spark):
+    rows = reports(spark, ("a", "2024-05-06 12:00:00", "Norte", ["Bus", "bus "]), ("b", "2024-05-06 12:00:00", "Norte", ["Taxi"]))
+    assert prevention.suspected_double_reports(rows).collect() == []
+
+
 def test_units_busy_over_midnight(spark):
     rows = reports(
         spark,
