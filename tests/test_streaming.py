@@ -84,6 +84,16 @@ def test_feed_job_in_batches_and_restarts(spark, odd, scratch, feed_parts):
     check(job, odd)
 
 
+def test_batches_are_not_held_in_memory(spark, scratch, feed_parts, monkeypatch):
+    landing, paths = feed_parts
+    land(paths[:2], landing)
+    held = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda self, *_: held.append(self) or self)
+    FeedJob(spark, landing, os.path.join(scratch, "feed"), max_files_per_trigger=1).run()
+    assert held == []
+
+
 def test_replayed_batch_is_not_counted_twice(spark, odd, scratch, feed_parts):
     landing, paths = feed_parts
     land(paths, landing)
