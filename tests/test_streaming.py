@@ -94,6 +94,18 @@ def test_batches_are_not_held_in_memory(spark, scratch, feed_parts, monkeypatch)
     assert held == []
 
 
+def test_current_incidents_of_one_batch_are_read_as_they_are(spark, scratch, feed_parts):
+    landing, paths = feed_parts
+    land(paths[:1], landing)
+    job = FeedJob(spark, landing, os.path.join(scratch, "feed"))
+    job.run()
+    assert "Exchange" not in job.current()._jdf.queryExecution().executedPlan().toString()
+    land(paths[1:2], landing)
+    job.run()
+    found = job.current()
+    assert found.count() == found.select("incident_code").distinct().count()
+
+
 def test_replayed_batch_is_not_counted_twice(spark, odd, scratch, feed_parts):
     landing, paths = feed_parts
     land(paths, landing)
