@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.parse import hour_of, resolve_k, to_count, to_quantity, unicode_digits
+from crashlens.functions.text import strip_space
 from crashlens.plans import reports as R
 from crashlens.sources import exports as X
 
@@ -215,3 +216,14 @@ def test_counts_beyond_64_bits_do_not_stop_a_job(spark):
 
     row = spark.createDataFrame([(["9e18", "9e18"],), (["2", "3"],)], "q array<string>")
     assert [r[0] for r in row.select(sum_counts(F.col("q"))).collect()] == [2**63 - 1, 5]
+
+
+def test_plain_values_take_the_short_way_with_the_same_result(spark):
+    texts = ["7", "007", "999999999999999", "9999999999999999", " 7", "7\n", "٧", "a b", "a ", " é", "é ", "a\nb\n", "", " ", "\x85a", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    plain = F.regexp_replace("t", r"(?U)^\s+|\s+$", "")
+    found = df.select("i", "t", strip_space("t").alias("s"), plain.alias("p"), to_count(F.col("t")).alias("n")).orderBy("i").collect()
+    assert [r.s for r in found] == [r.p for r in found]
+    assert [r.n for r in found[:7]] == [7, 7, 999999999999999, 9999999999999999, 7, 7, 0]
+    # The search at every position is left to the values that need it.
+    assert "CASE WHEN" in df.select(strip_space("t"))._jdf.queryExecution().optimizedPlan().toString()
