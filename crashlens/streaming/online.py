@@ -12,13 +12,15 @@ after a stop writes the same again, and no message is learned twice.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import kmeans as KM
-from crashlens.plans.segmentation import FIXED_DECIMALS, Segmentation, round_half_up
+from crashlens.plans.segmentation import FIXED_DECIMALS, POINTS_PER_TASK, Segmentation, round_half_up
+from crashlens.session import run_dir
 from crashlens.sources.versions import VersionedTable
 from crashlens.streaming.feed import feed_stream, party_decimal_total, write_batch
 
@@ -32,12 +34,13 @@ def first_messages(messages: DataFrame) -> DataFrame:
 
     Redelivered messages change nothing, so only one message per incident is
     remembered.  On a stream the time is that of the micro-batch, also when the
-    batch is repeated.
+    batch is repeated.  Of the parties only their total is kept, so that the
+    state of an incident stays small.
     """
-    read = messages.withColumn("read_at", F.current_timestamp())
+    read = messages.withColumns({"read_at": F.current_timestamp(), "total": party_decimal_total(F.col("parties"))})
     order = F.struct("received_at", "feed_seq")
     return read.groupBy("incident_code").agg(
-        F.min_by(F.struct("received_at", "occurred_at", "parties", "read_at"), order).alias("first"),
+        F.min_by(F.struct("received_at", "occurred_at", "total", "read_at"), order).alias("first"),
         F.min("read_at").alias("known_since"),
         F.max("read_at").alias("read_at"),
     )
@@ -97,7 +100,7 @@ class OnlineSegmentation:
     def _point(self) -> list[Column]:
         """The week of an incident's first message and its feature point; no point if it is not clean."""
         s, first = self.base.scaling, F.col("first")
-        total = party_decimal_total(first["parties"])
+        total = first["total"]
         clean = first["occurred_at"].isNotNull() & (total > 0)
         x = (F.hour(first["occurred_at"]) - F.lit(s.hour_mean)) / F.lit(s.hour_scale)
         y = (total - F.lit(s.total_mean)) / F.lit(s.total_scale)
@@ -117,7 +120,11 @@ class OnlineSegmentation:
         else:
             _, centres, sizes = self.base.fixed_start()
             state = [(x, y, float(n)) for (x, y), n in zip(centres, sizes)]
-        points = points.groupBy("week", "x", "y").agg(F.sum("n").cast("double").alias("w")).where("w > 0").persist()
+        points = points.groupBy("week", "x", "y").agg(F.sum("n").cast("double").alias("w")).where("w > 0")
+        points.write.parquet(kept_points := run_dir(self.spark, "week-points"))
+        points = self.spark.read.schema(points.schema).parquet(kept_points)
+        # Every week is one pass, so the points get as many tasks as their number needs.
+        points = points.coalesce(math.ceil(points.count() / POINTS_PER_TASK) or 1).persist()
         try:
             for (week,) in sorted(points.select("week").distinct().collect()):
                 found, _ = KM.fixed_pass(points.where(F.col("week") == F.lit(week)), [(x, y) for x, y, _ in state], None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens.streaming.feed import party_decimal_total
-from crashlens.streaming.online import OnlineSegmentation
+from crashlens.streaming.online import OnlineSegmentation, first_messages
 
 
 def expected_weeks(feed, base, fade: float) -> dict:
@@ -54,6 +54,11 @@ def test_weeks_by_brute_force(spark, odd):
     check(jobs.online_segmentation(spark, odd).collect(), expected_weeks(spark.read.parquet(f"{odd}/incident_feed.parquet"), base, 0.9))
 
 
+def test_only_totals_of_parties_are_remembered(spark, odd):
+    first = first_messages(spark.read.parquet(f"{odd}/incident_feed.parquet")).schema["first"].dataType
+    assert first.names == ["received_at", "occurred_at", "total", "read_at"]
+
+
 def test_late_messages_and_restarts_learn_nothing_twice(spark, odd, scratch):
     base = jobs._segmentation(spark, odd)
     feed = spark.read.parquet(f"{odd}/incident_feed.parquet").where("received_at < '2024-03-01'")
