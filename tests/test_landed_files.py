@@ -108,3 +108,10 @@ def test_given_roles_come_first(spark, scratch):
     row = src.rows.drop("file_id").first()
     assert tuple(row) == (2, "2025-01-02", "10:30", "Alto\nCerro", "Seco", ["Bus"], ["2"])
     assert [(r.line_no, r.reason) for r in src.malformed.collect()] == [(4, "too_many_fields")]
+
+
+def test_records_are_made_from_one_read_of_the_text(spark, scratch):
+    write_file(scratch, "a.csv", ["Hora;Localidad", '10:00;"Norte', 'alto"', "11:00;Sur"], "\n")
+    _, records = read_landed_records(spark, scratch)
+    assert "FileScan text" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.line_no for r in records.collect()) == [1, 2, 4]
